@@ -8,6 +8,7 @@ jobs that write put their output under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from .plans import reports as rep
 from .plans.roster import Roster, build_roster, roster_union
 from .sources import sites as site_src
 from .sources import tables
+from .streaming.incremental import refresh_roster
+from .plans.sizing import work_folder
 
 AS_OF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
@@ -335,3 +338,23 @@ def login_redirect_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def event_capture_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return ev.event_capture_reconciliation(tables.captures(spark, folder), tables.capture_events(spark, folder))
 
+
+
+# -- incremental -----------------------------------------------------------------------------
+def incremental_roster_refresh(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Refresh a fresh persistent roster in ``runs`` cut-offs over stored_at, then once more.
+
+    Cut-offs are quantiles of stored_at; the last is the newest stored_at, and the final
+    repeated run with the same cut-off must change nothing. Returns the roster after the runs.
+    """
+    caps = tables.captures(spark, folder)
+    probs = [i / runs for i in range(1, runs)]
+    stored = caps.select(F.unix_micros("stored_at").alias("t"))
+    cuts = [int(v) for v in stored.approxQuantile("t", probs, 0.0)] + [stored.agg(F.max("t")).first()[0]]
+    root = work_folder(spark, f"roster-refresh-{uuid.uuid4().hex[:12]}")
+    inputs = tables.site_inputs(spark, folder)
+    store = None
+    for micros in cuts + cuts[-1:]:
+        cutoff = _dt.datetime.fromtimestamp(micros / 1_000_000, tz=_dt.timezone.utc)
+        store = refresh_roster(spark, inputs, caps, root, cutoff)
+    return store.roster()

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..functions.htmlscan import Selector, scan_page
 from ..functions.text import element_attr, strip_whitespace, text_compact, text_trimmed
 from ..layout import ROW_ID, USERS_ID
+from ..plans.sizing import spread_for_parse
 
 NODE = T.StructType(
     [
@@ -76,7 +77,7 @@ def match_html(html: Column, selectors: Sequence[Selector]) -> Column:
 
 
 def _with_html(pages: DataFrame, id_col: str, html_col: str) -> DataFrame:
-    return pages.select(id_col, html_col).filter(F.col(html_col).isNotNull())
+    return spread_for_parse(pages.select(id_col, html_col).filter(F.col(html_col).isNotNull()))
 
 
 def _once_per_id(parsed: DataFrame, id_col: str) -> DataFrame:
@@ -120,7 +121,7 @@ def select_first(
     when there is none). Elements of other tags with the value are ignored.
     """
     sel = Selector("first", tag.lower(), attr.lower(), id_value, first_only=True)
-    parsed = pages.select(id_col, match_html(F.col(html_col), [sel]).alias("m"))
+    parsed = spread_for_parse(pages.select(id_col, html_col)).select(id_col, match_html(F.col(html_col), [sel]).alias("m"))
     first = F.get(F.col("m.first"), 0)
     per_page = _once_per_id(parsed.select(id_col, first.alias("el")), id_col)
     return per_page.select(
@@ -134,7 +135,7 @@ def select_first(
 def has_element(pages: DataFrame, id_value: str = ROW_ID, id_col: str = "capture_id", html_col: str = "html") -> DataFrame:
     """Readiness gate: whether any element, of any tag, has exactly this id. NULL html is false."""
     sel = Selector("present", None, "id", id_value, exists_only=True)
-    parsed = pages.select(id_col, match_html(F.col(html_col), [sel]).alias("m"))
+    parsed = spread_for_parse(pages.select(id_col, html_col)).select(id_col, match_html(F.col(html_col), [sel]).alias("m"))
     return _once_per_id(parsed.select(id_col, F.col("m.present").alias("present")), id_col)
 
 

@@ -28,7 +28,7 @@ from ..layout import DEFAULT_LAYOUT, PageLayout
 from ..operators.captures import latest_per_url
 from ..operators.elements import grid_rows_column, match_html, options_column
 from ..sources.sites import accepted_sites, site_endpoints
-from .sizing import DEFAULT_BROADCAST_ROWS, has_at_most
+from .sizing import DEFAULT_BROADCAST_ROWS, has_at_most, spread_for_parse
 
 PAGE_COLUMNS = ["capture_id", "captured_at", "login", "html_null", "parse_error", "gate"]
 
@@ -50,6 +50,7 @@ def detail_selectors(layout: PageLayout = DEFAULT_LAYOUT) -> tuple[Selector, ...
 
 def _parse(captures: DataFrame, selectors: tuple[Selector, ...], layout: PageLayout) -> DataFrame:
     """Capture rows with the match result ``m``; the html column goes no further."""
+    captures = spread_for_parse(captures.select("url", "capture_id", "captured_at", "final_url", "html"))
     return captures.select(
         "url",
         "capture_id",
@@ -141,8 +142,18 @@ def build_roster(
     sites = site_endpoints(accepted_sites(site_inputs, layout), layout)
     if restrict:
         captures = restrict_to_sites(captures, sites, layout)
+    return assemble_roster(sites, latest_listing_pages(captures, layout), latest_detail_pages(captures, layout), layout)
 
-    pages = latest_listing_pages(captures, layout)
+
+def assemble_roster(
+    sites: DataFrame, listing_pages: DataFrame, detail_pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT
+) -> Roster:
+    """Join sites to their latest parsed pages and read the three tables and the failures.
+
+    ``sites`` has ``site_url, listing_url, detail_prefix``; the page frames are one row per
+    URL as made by ``latest_listing_pages`` and ``latest_detail_pages`` (or kept in a store).
+    """
+    pages = listing_pages
     listings = sites.join(pages, sites["listing_url"] == pages["url"], "left").select(
         "site_url", "listing_url", "detail_prefix", "capture_id", "captured_at",
         page_reason(F.col("capture_id"), F.col("login"), F.col("html_null"), F.col("gate")).alias("reason"),
@@ -165,7 +176,7 @@ def build_roster(
         F.concat("detail_prefix", F.col("row.row_key")).alias("url"),
     )
 
-    dpages = latest_detail_pages(captures, layout)
+    dpages = detail_pages.select("url", *PAGE_COLUMNS, "users", "categories")
     details = groups.join(dpages, "url", "left").select(
         "site_url", "group_pos", "group_uid", "group_name", "url", "capture_id",
         page_reason(F.col("capture_id"), F.col("login"), F.col("html_null"), F.col("gate")).alias("reason"),
