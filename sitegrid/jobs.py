@@ -22,7 +22,9 @@ from .operators import elements as el
 from .plans import events as ev
 from .plans import history as hist
 from .plans import reports as rep
-from .plans.roster import Roster, build_roster, roster_union
+from .plans.roster import Roster, build_roster, roster_tables, roster_union
+from .sinks import tables as sink_tables
+from .sinks import workbooks
 from .sources import sites as site_src
 from .sources import tables
 from .streaming.incremental import refresh_roster
@@ -358,3 +360,24 @@ def incremental_roster_refresh(spark: SparkSession, folder: str, runs: int = 4)
         cutoff = _dt.datetime.fromtimestamp(micros / 1_000_000, tz=_dt.timezone.utc)
         store = refresh_roster(spark, inputs, caps, root, cutoff)
     return store.roster()
+
+
+# -- sinks -------------------------------------------------------------------------------------
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return work_folder(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write Groups, Users and Categories under a fresh output folder and verify the read-back."""
+    return sink_tables.write_tables(roster_tables(_roster(spark, folder)), _run_folder(spark, "tables"))
+
+
+def write_versioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three tables as a run under the first free name in a fresh output folder."""
+    return sink_tables.write_versioned(roster_tables(_roster(spark, folder)), _run_folder(spark, "runs"))
+
+
+def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one workbook per site and return the cells read back from the written workbooks."""
+    r = _roster(spark, folder)
+    return workbooks.export_workbooks(r.groups, r.users, r.categories, _run_folder(spark, "workbooks"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,11 +139,17 @@ class Roster:
 def build_roster(
     site_inputs: DataFrame, captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, restrict: bool = True
 ) -> Roster:
-    """Plan the whole extraction for every accepted site of ``site_inputs``."""
+    """Plan the whole extraction for every accepted site of ``site_inputs``.
+
+    The latest parsed page per URL is persisted (memory, spilling to disk): groups, users,
+    categories and failures all read it, and without it each branch would parse again.
+    """
     sites = site_endpoints(accepted_sites(site_inputs, layout), layout)
     if restrict:
         captures = restrict_to_sites(captures, sites, layout)
-    return assemble_roster(sites, latest_listing_pages(captures, layout), latest_detail_pages(captures, layout), layout)
+    listing = latest_listing_pages(captures, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    detail = latest_detail_pages(captures, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    return assemble_roster(sites, listing, detail, layout)
 
 
 def assemble_roster(
