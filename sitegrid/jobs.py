@@ -20,8 +20,10 @@ from .layout import DETAIL_PATH, LISTING_PATH, ROW_ID, USERS_ID
 from .operators import captures as cap_ops
 from .operators import elements as el
 from .plans import events as ev
+from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
+from .plans import roles
 from .plans.roster import Roster, build_roster, roster_tables, roster_union
 from .sinks import tables as sink_tables
 from .sinks import workbooks
@@ -381,3 +383,31 @@ def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write one workbook per site and return the cells read back from the written workbooks."""
     r = _roster(spark, folder)
     return workbooks.export_workbooks(r.groups, r.users, r.categories, _run_folder(spark, "workbooks"))
+
+
+# -- graph -------------------------------------------------------------------------------------
+def group_access_components(spark: SparkSession, folder: str) -> DataFrame:
+    r = _roster(spark, folder)
+    return graph.group_access_components(r.groups, r.users)
+
+
+def user_access_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.user_access_components(_roster(spark, folder).users)
+
+
+def group_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.group_overlap_pairs(_roster(spark, folder).users)
+
+
+def similar_groups_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.similar_groups_approx(_roster(spark, folder).users)
+
+
+def group_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    r = _roster(spark, folder)
+    return roles.group_role_clusters(r.groups, r.users, r.categories)
+
+
+def membership_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    r = _roster(spark, folder)
+    return roles.membership_anomaly_scores(r.users, r.categories)
