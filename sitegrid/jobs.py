@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .functions.text import strip_whitespace, text_compact, text_trimmed
 from .functions.urls import normalize_url as normalize_url_col
 from .functions.urls import validate_site_url as validate_site_url_col
-from .layout import DETAIL_PATH, LISTING_PATH, ROW_ID, USERS_ID
+from .layout import DETAIL_MARKER, LISTING_PATH, ROW_ID, USERS_ID
 from .operators import captures as cap_ops
 from .operators import elements as el
 from .plans import events as ev
@@ -130,7 +130,7 @@ def project_cells(spark: SparkSession, folder: str) -> DataFrame:
 def _latest_pages_of_kind(spark: SparkSession, folder: str, listing: bool) -> DataFrame:
     latest = cap_ops.latest_captures(tables.captures(spark, folder))
     url = F.col("url")
-    return latest.filter(url.endswith(LISTING_PATH) if listing else url.contains(DETAIL_PATH))
+    return latest.filter(url.endswith(LISTING_PATH) if listing else url.contains(DETAIL_MARKER))
 
 
 def text_compact_job(spark: SparkSession, folder: str) -> DataFrame:

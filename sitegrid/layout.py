@@ -15,6 +15,8 @@ LISTING_PATH = "_layouts/15/PWA/Admin/ManageGroups.aspx"
 DETAIL_PATH = "_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid="
 # Common part of both page paths; what precedes it in a URL is the site.
 ADMIN_PATH = "_layouts/15/PWA/Admin/"
+# A URL containing this asks for some group's edit page, whatever precedes it.
+DETAIL_MARKER = "AddModifyGroup.aspx?groupUid="
 
 # Element ids: the grid rows of the listing page, and the "selected" option lists of the
 # users and categories sections of a group's edit page.

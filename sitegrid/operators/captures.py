@@ -106,3 +106,55 @@ def parse_capture_urls(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT)
         )
         .withColumn("site_valid", validate_site_url(F.col("site_url"), layout.site_pattern))
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the capture-store queries.
+_DISTINCT_CAPTURES = "(SELECT DISTINCT * FROM captures)"
+LATEST_CAPTURES_SQL = f"""
+SELECT url, capture_id, final_url, status_code, html, captured_at, n_captures
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY capture_id DESC) AS rn,
+         count(*) OVER (PARTITION BY url) AS n_captures
+  FROM {_DISTINCT_CAPTURES}
+) WHERE rn = 1
+"""
+FLAG_LOGIN_PAGES_SQL = f"""
+SELECT capture_id, coalesce(contains(final_url, 'login.microsoftonline.com'), false) AS login
+FROM {_DISTINCT_CAPTURES}
+"""
+DEDUPE_CAPTURES_SQL = f"""
+SELECT capture_id, crawl_id, url, final_url, status_code, html, captured_at, stored_at FROM {_DISTINCT_CAPTURES}
+"""
+_KIND_SQL = """CASE WHEN suffix(url, '_layouts/15/PWA/Admin/ManageGroups.aspx') THEN 'listing'
+            WHEN contains(url, '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=') THEN 'detail'
+            ELSE 'other' END"""
+CAPTURE_QUALITY_REPORT_SQL = f"""
+SELECT capture_id, url, {_KIND_SQL} AS page_kind, issue, issue IS NOT NULL AS quarantined
+FROM (
+  SELECT *, CASE WHEN html IS NULL THEN 'html_null'
+                 WHEN coalesce(contains(final_url, 'login.microsoftonline.com'), false) THEN 'login_page'
+                 WHEN status_code IS NULL OR status_code >= 400 THEN 'http_error'
+                 WHEN NOT contains(lower(html), '</html>') THEN 'truncated' END AS issue
+  FROM {_DISTINCT_CAPTURES}
+)
+"""
+PARSE_CAPTURE_URLS_SQL = r"""
+SELECT url, page_kind, site_url, group_uid,
+       coalesce(regexp_full_match(site_url, 'https://[a-zA-Z0-9-]+\.sharepoint\.com/sites/[a-zA-Z0-9_-]+/'), false)
+         AS site_valid
+FROM (
+  SELECT url,
+    CASE WHEN suffix(url, '_layouts/15/PWA/Admin/ManageGroups.aspx') THEN 'listing'
+         WHEN contains(url, '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=') THEN 'detail'
+         ELSE 'other' END AS page_kind,
+    CASE WHEN suffix(url, '_layouts/15/PWA/Admin/ManageGroups.aspx')
+           THEN left(url, length(url) - length('_layouts/15/PWA/Admin/ManageGroups.aspx'))
+         WHEN contains(url, '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=')
+           THEN left(url, strpos(url, '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=') - 1) END AS site_url,
+    CASE WHEN NOT suffix(url, '_layouts/15/PWA/Admin/ManageGroups.aspx')
+          AND contains(url, '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=')
+           THEN substr(url, strpos(url, '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=')
+                            + length('_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=')) END AS group_uid
+  FROM (SELECT DISTINCT url FROM captures)
+)
+"""

@@ -151,3 +151,73 @@ def event_capture_reconciliation(captures: DataFrame, events: DataFrame) -> Data
         F.when(F.col("ev_url").isNull(), F.lit("capture_only")).otherwise(F.lit("event_only")).alias("side"),
         F.coalesce("cap_url", "ev_url").alias("url"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the crawl and fetch-log
+# reports. Buckets are computed from epoch microseconds, as above, so they are UTC.
+_SITE_SQL = ("CASE WHEN strpos(url, '_layouts/15/PWA/Admin/') > 0 "
+             "THEN left(url, strpos(url, '_layouts/15/PWA/Admin/') - 1) END")
+_EVENTS = "(SELECT DISTINCT * FROM capture_events)"
+_HOUR_SQL = "make_timestamptz(CAST(floor(epoch_us({c}) / 3600000000) * 3600000000 AS BIGINT))"
+
+TIMEOUTS_BY_SITE_SQL = f"""
+SELECT {_SITE_SQL} AS site_url, count(*) AS n_timeouts, count(DISTINCT url) AS n_urls, max(event_time) AS last_timeout_at
+FROM {_EVENTS} WHERE event_type = 'timeout' GROUP BY 1
+"""
+LATE_EVENT_REPORT_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(event_time) / 86400000000) AS INTEGER) AS event_day,
+       count(*) AS n_late, max(CAST(floor((epoch_us(ingest_time) - epoch_us(event_time)) / 1000000) AS BIGINT)) AS max_delay_s
+FROM {_EVENTS}
+WHERE epoch_us(ingest_time) > floor(epoch_us(event_time) / 3600000000) * 3600000000 + 3 * 3600000000
+GROUP BY 1
+"""
+LOGIN_REDIRECT_RATE_HOURLY_SQL = f"""
+SELECT site_url, hour, n_requested, n_redirected, n_redirected / n_requested AS redirect_rate FROM (
+  SELECT {_SITE_SQL} AS site_url, {_HOUR_SQL.format(c='event_time')} AS hour,
+         count(*) FILTER (WHERE event_type = 'requested') AS n_requested,
+         count(*) FILTER (WHERE event_type = 'redirected') AS n_redirected
+  FROM {_EVENTS} GROUP BY 1, 2
+) WHERE n_requested > 0
+"""
+CRAWL_SESSIONS_SQL = f"""
+WITH e AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 300000000 THEN 1 ELSE 0 END AS s
+  FROM {_EVENTS} WINDOW w AS (PARTITION BY crawl_id ORDER BY event_time, event_id)
+), n AS (
+  SELECT *, CAST(sum(s) OVER (PARTITION BY crawl_id ORDER BY event_time, event_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS session_no
+  FROM e
+)
+SELECT crawl_id, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS n_events, count(DISTINCT url) AS n_urls, count(*) FILTER (WHERE event_type = 'timeout') AS n_timeouts
+FROM n GROUP BY 1, 2
+"""
+CRAWL_COVERAGE_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, crawl_id, final_url, html IS NULL AS html_null FROM captures)
+SELECT r.crawl_id, r.site_url, r.status,
+  (SELECT count(DISTINCT url) FROM capture_events e WHERE e.crawl_id = r.crawl_id AND event_type = 'requested') AS n_requested,
+  (SELECT count(*) FROM c WHERE c.crawl_id = r.crawl_id) AS n_captured,
+  (SELECT count(*) FROM c WHERE c.crawl_id = r.crawl_id
+     AND coalesce(contains(final_url, 'login.microsoftonline.com'), false)) AS n_login,
+  (SELECT count(*) FROM c WHERE c.crawl_id = r.crawl_id AND html_null) AS n_html_null,
+  (SELECT count(DISTINCT url) FROM capture_events e WHERE e.crawl_id = r.crawl_id AND event_type = 'timeout') AS n_timeouts
+FROM crawl_runs r
+"""
+DAILY_CAPTURE_VOLUME_SQL = f"""
+SELECT {_SITE_SQL} AS site_url,
+       DATE '1970-01-01' + CAST(floor(epoch_us(captured_at) / 86400000000) AS INTEGER) AS day,
+       count(*) AS n_captures, count(*) FILTER (WHERE suffix(url, 'ManageGroups.aspx')) AS n_listing,
+       sum(coalesce(octet_length(encode(html)), 0)) AS html_bytes
+FROM (SELECT DISTINCT capture_id, url, captured_at, html FROM captures) GROUP BY 1, 2
+"""
+EVENT_CAPTURE_RECONCILIATION_SQL = """
+WITH a AS (SELECT capture_id, any_value(url) AS url FROM captures GROUP BY 1),
+b AS (SELECT capture_id, arg_min(url, event_id) AS url FROM capture_events
+      WHERE event_type IN ('loaded', 'failed') AND capture_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.capture_id, b.capture_id) AS capture_id,
+       CASE WHEN b.capture_id IS NULL THEN 'capture_only' ELSE 'event_only' END AS side,
+       coalesce(a.url, b.url) AS url
+FROM a FULL OUTER JOIN b ON a.capture_id = b.capture_id
+WHERE a.capture_id IS NULL OR b.capture_id IS NULL
+"""

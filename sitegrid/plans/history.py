@@ -8,13 +8,14 @@ tasks) and joining capture ``n`` to capture ``n - 1`` on (url, number).
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.urls import site_of_page
-from ..layout import DEFAULT_LAYOUT, PageLayout
+from ..layout import DEFAULT_LAYOUT, DETAIL_MARKER, PageLayout
 from .ordering import number_rows
 from .roster import Roster, parsed_detail_pages, parsed_listing_pages
 
@@ -45,9 +46,14 @@ def _member_uids(parsed_details: DataFrame) -> DataFrame:
     return opts.groupBy("capture_id", "user_uid").agg(F.min_by("user_name", "pos").alias("user_name"))
 
 
+def _any_detail_url(layout: PageLayout) -> PageLayout:
+    """Layout that treats every URL with the edit-page marker as a group page, accepted site or not."""
+    return replace(layout, detail_path=DETAIL_MARKER)
+
+
 def membership_changes(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Members added or removed between consecutive ready captures of each group page."""
-    ready = _ready(parsed_detail_pages(captures, layout))
+    ready = _ready(parsed_detail_pages(captures, _any_detail_url(layout)))
     pairs = _pairs(_sequence(ready)).select("url", "capture_id", "prev_capture_id", "captured_at")
     uids = _member_uids(ready).dropDuplicates(["capture_id", "user_uid"])
     prev_uids = uids.select(F.col("capture_id").alias("prev_capture_id"), "user_uid")
@@ -136,7 +142,7 @@ def group_history(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> D
 
 def membership_history(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Validity intervals of each uid's presence in each group page's users list."""
-    ready = _ready(parsed_detail_pages(captures, layout))
+    ready = _ready(parsed_detail_pages(captures, _any_detail_url(layout)))
     seq = _sequence(ready)
     uids = _member_uids(ready).select("capture_id", "user_uid").dropDuplicates(["capture_id", "user_uid"])
     present = uids.join(seq, "capture_id").select("url", "user_uid", "seq")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.urls import detail_prefix, listing_url, normalize_url, validate_site_url
-from ..layout import DEFAULT_LAYOUT, PageLayout
+from ..layout import DEFAULT_LAYOUT, WS, PageLayout
 
 
 def load_sites(site_inputs: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -46,3 +46,24 @@ def site_endpoints(sites: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> Dat
         listing_url(F.col("site_url"), layout.listing_path).alias("listing_url"),
         detail_prefix(F.col("site_url"), layout.detail_path).alias("detail_prefix"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the site-intake
+# queries return; tests compare the Spark jobs with them.
+_WS_SQL = "".join(f"chr({ord(c)})" if i == 0 else f" || chr({ord(c)})" for i, c in enumerate(WS))
+_NORMALIZED_SQL = f"rtrim(trim(raw_url, {_WS_SQL}), '/') || '/'"
+_VALID_SQL = r"coalesce(regexp_full_match({col}, 'https://[a-zA-Z0-9-]+\.sharepoint\.com/sites/[a-zA-Z0-9_-]+/'), false)"
+
+NORMALIZE_URL_SQL = f"SELECT input_id, {_NORMALIZED_SQL} AS site_url FROM site_inputs"
+STRIP_WHITESPACE_SQL = f"SELECT input_id, trim(raw_url, {_WS_SQL}) AS stripped FROM site_inputs"
+VALIDATE_SITE_URL_SQL = f"SELECT input_id, {_VALID_SQL.format(col='raw_url')} AS valid FROM site_inputs"
+LOAD_SITES_SQL = f"""
+SELECT DISTINCT input_id, raw_url, site_url, {_VALID_SQL.format(col='site_url')} AS accepted
+FROM (SELECT input_id, raw_url, {_NORMALIZED_SQL} AS site_url FROM site_inputs)
+"""
+SITE_ENDPOINTS_SQL = f"""
+SELECT site_url, site_url || '_layouts/15/PWA/Admin/ManageGroups.aspx' AS listing_url,
+       site_url || '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=' AS detail_prefix
+FROM (SELECT DISTINCT {_NORMALIZED_SQL} AS site_url FROM site_inputs)
+WHERE {_VALID_SQL.format(col='site_url')}
+"""
