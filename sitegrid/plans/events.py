@@ -208,7 +208,7 @@ DAILY_CAPTURE_VOLUME_SQL = f"""
 SELECT {_SITE_SQL} AS site_url,
        DATE '1970-01-01' + CAST(floor(epoch_us(captured_at) / 86400000000) AS INTEGER) AS day,
        count(*) AS n_captures, count(*) FILTER (WHERE suffix(url, 'ManageGroups.aspx')) AS n_listing,
-       sum(coalesce(octet_length(encode(html)), 0)) AS html_bytes
+       CAST(sum(coalesce(octet_length(encode(html)), 0)) AS BIGINT) AS html_bytes
 FROM (SELECT DISTINCT capture_id, url, captured_at, html FROM captures) GROUP BY 1, 2
 """
 EVENT_CAPTURE_RECONCILIATION_SQL = """
