@@ -1,10 +1,14 @@
 """Element matching over one HTML document.
 
 This is the small per-page helper behind the Arrow-batched matching UDF in
-``sitegrid.operators.elements``. It tokenises a page once with the standard library's
-``html.parser`` and, for several selectors at a time, returns the matching elements
-with their attributes and text nodes. All trimming, filtering and projection happen
-afterwards in Spark.
+``sitegrid.operators.elements``. It tokenises a page once and, for several selectors at
+a time, returns the matching elements with their attributes and text nodes. All
+trimming, filtering and projection happen afterwards in Spark.
+
+Tokens are read the way the standard library's ``html.parser`` reads them (same tag and
+attribute patterns, raw text inside ``script`` and ``style`` up to their end tag, and
+the same fallbacks for a construct cut off by the end of the input), but in one loop
+without position bookkeeping, which makes it several times faster.
 
 Rules, chosen to read a browser-serialised page or raw HTML alike:
 
@@ -22,8 +26,9 @@ Rules, chosen to read a browser-serialised page or raw HTML alike:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 VOID_TAGS = frozenset(
     ("area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "meta", "param",
@@ -57,9 +62,10 @@ class Selector:
     exists_only: bool = False
 
 
-class _Scanner(HTMLParser):
+class _Matcher:
+    """Receives tokens in document order and collects what the selectors ask for."""
+
     def __init__(self, selectors: tuple[Selector, ...]):
-        super().__init__(convert_charrefs=True)
         self.selectors = selectors
         self.results: list = [False if s.exists_only else [] for s in selectors]
         # Each open element: [tag, records it opened, containers it opened].
@@ -85,15 +91,6 @@ class _Scanner(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._flush()
 
-    def handle_decl(self, decl: str) -> None:
-        self._flush()
-
-    def unknown_decl(self, data: str) -> None:
-        self._flush()
-
-    def handle_pi(self, data: str) -> None:
-        self._flush()
-
     # -- structure ---------------------------------------------------------------
     def _pop_to(self, index: int) -> None:
         while len(self.stack) > index:
@@ -165,8 +162,8 @@ class _Scanner(HTMLParser):
             self.stack.append([tag, n_texts, n_containers])
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        # As in a browser, "/>" does not close a non-void element. The tokenizer does not
-        # switch to raw text after a self-closed script or style, so neither do we.
+        # As in a browser, "/>" does not close a non-void element. Raw text does not
+        # start after a self-closed script or style.
         self.handle_starttag(tag, attrs)
         if tag in RAW_TEXT_TAGS:
             self.handle_endtag(tag)
@@ -185,18 +182,159 @@ class _Scanner(HTMLParser):
                 return
 
     def finish(self) -> list:
-        self.close()
         self._flush()
         self._pop_to(0)
         return self.results
 
 
+# Token patterns (those of the standard library's tolerant HTML tokenizer).
+_TAG_NAME = re.compile(r"([a-zA-Z][^\t\n\r\f />\x00]*)(?:\s|/(?!>))*")
+_ATTR = re.compile(
+    r"((?<=['\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*"
+    r"('[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*"
+)
+_START_TAG_END = re.compile(
+    r"""
+  <[a-zA-Z][^\t\n\r\f />\x00]*
+  (?:[\s/]*
+    (?:(?<=['"\s/])[^\s/>][^\s/=>]*
+      (?:\s*=+\s*
+        (?:'[^']*'
+          |"[^"]*"
+          |(?!['"])[^>\s]*
+         )
+        \s*
+       )?(?:\s|/(?!>))*
+     )*
+   )?
+  \s*
+""",
+    re.VERBOSE,
+)
+_END_TAG = re.compile(r"</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>")
+_COMMENT_CLOSE = re.compile(r"--\s*>")
+_MARKED_CLOSE = re.compile(r"]\s*]\s*>")
+_RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in RAW_TEXT_TAGS}
+_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def _start_tag_end(doc: str, i: int) -> int:
+    """End of a complete start tag at ``i``, or -1 when it is cut off or malformed."""
+    j = _START_TAG_END.match(doc, i).end()
+    nxt = doc[j : j + 1]
+    if nxt == ">":
+        return j + 1
+    if nxt == "/":
+        if doc.startswith("/>", j):
+            return j + 2
+        return -1
+    if nxt == "" or nxt in _LETTERS or nxt in "=/":
+        return -1
+    return j if j > i else i + 1
+
+
 def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
     """Match ``selectors`` against one document; one result per selector.
 
     A result is a bool for an ``exists_only`` selector, else a list of
     ``{"attrs": dict, "texts": list[str], "children": list | None}`` in document order.
     """
-    scanner = _Scanner(selectors)
-    scanner.feed(html)
-    return scanner.finish()
+    m = _Matcher(selectors)
+    doc, n, i = html, len(html), 0
+    find = html.find
+    while i < n:
+        j = find("<", i)
+        if j < 0:
+            j = n
+        if i < j:
+            m.handle_data(unescape(doc[i:j]))
+        if j >= n:
+            break
+        i = j
+        nxt = doc[i + 1 : i + 2]
+        k = -1
+        if nxt in _LETTERS and nxt:
+            endpos = _start_tag_end(doc, i)
+            if endpos >= 0:
+                name = _TAG_NAME.match(doc, i + 1)
+                tag = name.group(1).lower()
+                attrs = []
+                p = name.end()
+                while p < endpos:
+                    a = _ATTR.match(doc, p)
+                    if not a:
+                        break
+                    attr_name, rest, value = a.group(1, 2, 3)
+                    if not rest:
+                        value = None
+                    elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
+                        value = value[1:-1]
+                    if value:
+                        value = unescape(value)
+                    attrs.append((attr_name.lower(), value))
+                    p = a.end()
+                tail = doc[p:endpos].strip()
+                if tail not in (">", "/>"):
+                    m.handle_data(doc[i:endpos])
+                    k = endpos
+                elif tail.endswith("/>"):
+                    m.handle_startendtag(tag, attrs)
+                    k = endpos
+                else:
+                    m.handle_starttag(tag, attrs)
+                    k = endpos
+                    if tag in RAW_TEXT_TAGS:
+                        close = _RAW_END[tag].search(doc, endpos)
+                        if close is None:
+                            return m.finish()  # raw text runs to the end of the input
+                        m.handle_endtag(tag)
+                        k = close.end()
+        elif nxt == "/":
+            gt = find(">", i + 1)
+            if gt >= 0:
+                end = _END_TAG.match(doc, i)
+                if end:
+                    m.handle_endtag(end.group(1).lower())
+                    k = gt + 1
+                else:
+                    name = _TAG_NAME.match(doc, i + 2)
+                    if name:
+                        m.handle_endtag(name.group(1).lower())
+                        k = find(">", name.end()) + 1
+                    elif doc.startswith("</>", i):
+                        k = i + 3
+                    else:
+                        m.handle_comment(doc[i + 2 : gt])
+                        k = gt + 1
+        elif doc.startswith("<!--", i):
+            close = _COMMENT_CLOSE.search(doc, i + 4)
+            if close:
+                m.handle_comment(doc[i + 4 : close.start()])
+                k = close.end()
+        elif nxt == "?" or nxt == "!":
+            if doc.startswith("<![", i):
+                close = _MARKED_CLOSE.search(doc, i + 3)
+                k = close.end() if close else -1
+            else:
+                gt = find(">", i + 2)
+                k = gt + 1 if gt >= 0 else -1
+            if k >= 0:
+                m.handle_comment("")
+        elif i + 1 < n:
+            m.handle_data("<")
+            k = i + 1
+        else:
+            m.handle_data("<")
+            break
+        if k < 0:
+            # a construct cut off by the end of the input reads as text up to the next '>'
+            k = find(">", i + 1)
+            if k < 0:
+                k = find("<", i + 1)
+                if k < 0:
+                    k = i + 1
+            else:
+                k += 1
+            m.handle_data(unescape(doc[i:k]))
+        i = k
+    return m.finish()
