@@ -1,9 +1,11 @@
 """Numbering rows in a total order within a key, without sending a key's rows to one task.
 
 A window ``row_number() OVER (PARTITION BY site ORDER BY ...)`` puts every row of a site in
-one task; one site can hold a large share of all rows. Here rows are range-partitioned on
-(key, order), numbered inside each range, and each range is shifted by the number of rows
-of the same key in earlier ranges. Only a small per-(range, key) count table is combined.
+one task; one site can hold a large share of all rows. So the largest key is measured
+first: when every key is proven small the window is used, otherwise rows are
+range-partitioned on (key, order), numbered inside each range, and each range is shifted
+by the number of rows of the same key in earlier ranges. Only a small per-(range, key)
+count table is combined.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, work_folder
 
 # monotonically_increasing_id() puts the partition index above the low 33 bits.
 _ROW_BITS = 33
+# Keys with at most this many rows are numbered by a plain window in one task each.
+DEFAULT_WINDOW_ROWS = 1_000_000
 
 
 def number_rows(
@@ -26,6 +30,7 @@ def number_rows(
     out_col: str = "row_no",
     num_partitions: int | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_window_rows: int = DEFAULT_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``out_col``: 1-based position of each row within its key, by ``order_cols``.
 
@@ -33,6 +38,14 @@ def number_rows(
     input is partitioned. The ranged copy is checkpointed to the shared checkpoint folder, so
     the range bounds (sampled once) and row ids stay fixed even if executors are lost.
     """
+    largest = df.groupBy(*key_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_rows:
+        w = Window.partitionBy(*key_cols).orderBy(*order_cols)
+        return df.withColumn(out_col, F.row_number().over(w))
+    return _number_rows_by_range(df, key_cols, order_cols, out_col, num_partitions, max_broadcast_rows)
+
+
+def _number_rows_by_range(df, key_cols, order_cols, out_col, num_partitions, max_broadcast_rows) -> DataFrame:
     spark = df.sparkSession
     work_folder(spark, "numbering")  # ensures a reliable checkpoint folder exists
     keys = list(key_cols) + list(order_cols)

@@ -29,7 +29,7 @@ from ..layout import DEFAULT_LAYOUT, PageLayout
 from ..operators.captures import latest_per_url
 from ..operators.elements import grid_rows_column, match_html, options_column
 from ..sources.sites import accepted_sites, site_endpoints
-from .sizing import DEFAULT_BROADCAST_ROWS, has_at_most, spread_for_parse
+from .sizing import DEFAULT_BROADCAST_ROWS, DEFAULT_ID_BROADCAST_ROWS, has_at_most, spread_for_parse
 
 PAGE_COLUMNS = ["capture_id", "captured_at", "login", "html_null", "parse_error", "gate"]
 
@@ -123,6 +123,20 @@ def restrict_to_sites(
     return captures.join(site_keys, site_of_page(F.col("url"), layout.listing_path, layout.detail_path) == F.col("_site"), "left_semi")
 
 
+def keep_latest_captures(captures: DataFrame, max_broadcast_rows: int = DEFAULT_ID_BROADCAST_ROWS) -> DataFrame:
+    """Drop superseded captures before parsing, when the list of latest ids is proven small.
+
+    The latest capture id per URL comes from the two narrow columns only. If that list has
+    at most ``max_broadcast_rows`` ids it is broadcast and semi-joined in the scan's tasks,
+    so a URL captured thousands of times is parsed once and no page source is shuffled.
+    Otherwise every capture goes on to the parse and ``max_by`` picks the latest after it.
+    """
+    latest_ids = captures.groupBy("url").agg(F.max("capture_id").alias("capture_id")).select("capture_id")
+    if not has_at_most(latest_ids, max_broadcast_rows):
+        return captures
+    return captures.join(F.broadcast(latest_ids), "capture_id", "left_semi")
+
+
 @dataclass
 class Roster:
     """Intermediate and final DataFrames of one roster extraction (all lazy)."""
@@ -146,7 +160,7 @@ def build_roster(
     """
     sites = site_endpoints(accepted_sites(site_inputs, layout), layout)
     if restrict:
-        captures = restrict_to_sites(captures, sites, layout)
+        captures = keep_latest_captures(restrict_to_sites(captures, sites, layout))
     listing = latest_listing_pages(captures, layout).persist(StorageLevel.MEMORY_AND_DISK)
     detail = latest_detail_pages(captures, layout).persist(StorageLevel.MEMORY_AND_DISK)
     return assemble_roster(sites, listing, detail, layout)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A side is broadcast only when it has at most this many rows (checked, not assumed).
 DEFAULT_BROADCAST_ROWS = 200_000
+# A list of bare 64-bit ids may be larger: two million ids are about 16 MB.
+DEFAULT_ID_BROADCAST_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

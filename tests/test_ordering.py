@@ -16,5 +16,7 @@ def test_number_rows_matches_window(spark):
     w = Window.partitionBy("k").orderBy("v", "id")
     want = {(r.k, r.id): r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
     for parts in (1, 3, 7):
-        got = number_rows(df.repartition(parts), ["k"], ["v", "id"], num_partitions=parts + 2)
-        assert {(r.k, r.id): r.row_no for r in got.collect()} == want
+        for window_rows in (0, 10_000):  # 0 forces the range-partitioned path
+            got = number_rows(df.repartition(parts), ["k"], ["v", "id"], num_partitions=parts + 2,
+                              max_window_rows=window_rows)
+            assert {(r.k, r.id): r.row_no for r in got.collect()} == want
