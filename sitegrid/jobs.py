@@ -24,7 +24,7 @@ from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
 from .plans import roles
-from .plans.roster import Roster, build_roster, roster_tables, roster_union
+from .plans.roster import Roster, build_roster, roster_tables, roster_union, roster_union_of
 from .sinks import tables as sink_tables
 from .sinks import workbooks
 from .sources import sites as site_src
@@ -193,7 +193,17 @@ def detail_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_all(spark: SparkSession, folder: str) -> DataFrame:
-    return roster_union(_roster(spark, folder))
+    """Whole run: publish groups, users, categories, failures and the site intake, then
+    return the three roster tables (read back from what was published) in one table."""
+    inputs = tables.site_inputs(spark, folder)
+    roster = _roster(spark, folder)
+    out = roster_tables(roster)
+    out["failures"] = roster.failures
+    out["accepted_sites"] = roster.sites
+    out["rejected_inputs"] = site_src.rejected_inputs(inputs)
+    run = sink_tables.publish_tables(out, work_folder(spark, "extract_all"), f"run-{uuid.uuid4().hex[:12]}")
+    published = {name: spark.read.parquet(f"{run}/{name}") for name in ("groups", "users", "categories")}
+    return roster_union_of(published["groups"], published["users"], published["categories"])
 
 
 def roster_as_of(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:

@@ -235,18 +235,23 @@ def assemble_roster(
 
 def roster_union(roster: Roster) -> DataFrame:
     """Groups, Users and Categories in one table, tagged by ``table_name``."""
+    return roster_union_of(roster.groups, roster.users, roster.categories)
+
+
+def roster_union_of(groups: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
+    """The three roster tables in one, tagged by ``table_name``; absent fields are NULL."""
     null = F.lit(None).cast("string")
-    groups = roster.groups.select(
+    groups = groups.select(
         F.lit("groups").alias("table_name"), "site_url", "group_uid", "group_name", "group_description", "ad_group",
         "last_synchronized", null.alias("member_uid"), null.alias("member_name"), "group_pos",
         F.lit(None).cast("int").alias("option_pos"),
     )
-    users = roster.users.select(
+    users = users.select(
         F.lit("users").alias("table_name"), "site_url", "group_uid", "group_name", null.alias("group_description"),
         null.alias("ad_group"), null.alias("last_synchronized"), F.col("user_uid").alias("member_uid"),
         F.col("user_name").alias("member_name"), "group_pos", "option_pos",
     )
-    categories = roster.categories.select(
+    categories = categories.select(
         F.lit("categories").alias("table_name"), "site_url", "group_uid", "group_name", null.alias("group_description"),
         null.alias("ad_group"), null.alias("last_synchronized"), F.col("category_uid").alias("member_uid"),
         F.col("category_name").alias("member_name"), "group_pos", "option_pos",
