@@ -62,11 +62,31 @@ class Selector:
     exists_only: bool = False
 
 
+def _attr_map(attrs: list) -> dict[str, str]:
+    """Attribute map: first of repeated names wins; a valueless attribute is ''."""
+    amap: dict[str, str] = {}
+    for key, val in attrs:
+        if key not in amap:
+            amap[key] = "" if val is None else val
+    return amap
+
+
+def _first_attr(attrs: list, name: str) -> str | None:
+    for key, val in attrs:
+        if key == name:
+            return "" if val is None else val
+    return None
+
+
 class _Matcher:
     """Receives tokens in document order and collects what the selectors ask for."""
 
     def __init__(self, selectors: tuple[Selector, ...]):
         self.selectors = selectors
+        # Selector fields as plain tuples: read once per start tag.
+        self.plan = [
+            (i, s.tag, s.attr, s.value, s.exists_only, s.first_only, s.child_tag) for i, s in enumerate(selectors)
+        ]
         self.results: list = [False if s.exists_only else [] for s in selectors]
         # Each open element: [tag, records it opened, containers it opened].
         self.stack: list[list] = []
@@ -122,39 +142,40 @@ class _Matcher:
         kind = SIBLING_KIND.get(tag)
         if kind is not None and self.stack:
             self._close_sibling(kind)
-        amap: dict[str, str] = {}
-        for key, val in attrs:
-            if key not in amap:
-                amap[key] = "" if val is None else val
         is_void = tag in VOID_TAGS
+        amap = None
         n_texts = 0
         # Descendants of open containers come first: an element is not its own child.
         for child_tag, record in self.open_containers:
             if child_tag == tag:
+                if amap is None:
+                    amap = _attr_map(attrs)
                 child = {"attrs": amap, "texts": []}
                 record["children"].append(child)
                 if not is_void:
                     self.open_texts.append(child["texts"])
                     n_texts += 1
         n_containers = 0
-        for i, sel in enumerate(self.selectors):
-            if (sel.tag is not None and sel.tag != tag) or (
-                sel.attr is not None and amap.get(sel.attr) != sel.value
-            ):
+        for i, sel_tag, sel_attr, sel_value, exists_only, first_only, child_tag in self.plan:
+            if sel_tag is not None and sel_tag != tag:
                 continue
-            if sel.exists_only:
+            if sel_attr is not None and _first_attr(attrs, sel_attr) != sel_value:
+                continue
+            if exists_only:
                 self.results[i] = True
                 continue
             found = self.results[i]
-            if sel.first_only and found:
+            if first_only and found:
                 continue
-            record = {"attrs": amap, "texts": [], "children": [] if sel.child_tag else None}
+            if amap is None:
+                amap = _attr_map(attrs)
+            record = {"attrs": amap, "texts": [], "children": [] if child_tag else None}
             found.append(record)
             if not is_void:
                 self.open_texts.append(record["texts"])
                 n_texts += 1
-                if sel.child_tag:
-                    self.open_containers.append((sel.child_tag, record))
+                if child_tag:
+                    self.open_containers.append((child_tag, record))
                     n_containers += 1
         if tag in RAW_TEXT_TAGS:
             self.in_raw = True
@@ -216,6 +237,12 @@ _COMMENT_CLOSE = re.compile(r"--\s*>")
 _MARKED_CLOSE = re.compile(r"]\s*]\s*>")
 _RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in RAW_TEXT_TAGS}
 _LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+# Fast path for ordinary start tags: alphanumeric name, quoted or bare-name attributes
+# separated by whitespace. Anything else takes the tolerant path above.
+_SIMPLE_START = re.compile(
+    r"""<([a-zA-Z][a-zA-Z0-9]*)((?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*(?:="[^"]*"|='[^']*')?)*)\s*(/?)>"""
+)
+_SIMPLE_ATTR = re.compile(r"""\s+([a-zA-Z_:][-a-zA-Z0-9_:.]*)(="([^"]*)"|='([^']*)')?""")
 
 
 def _start_tag_end(doc: str, i: int) -> int:
@@ -253,7 +280,28 @@ def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
         i = j
         nxt = doc[i + 1 : i + 2]
         k = -1
-        if nxt in _LETTERS and nxt:
+        simple = _SIMPLE_START.match(doc, i) if nxt in _LETTERS and nxt else None
+        if simple is not None:
+            tag = simple.group(1).lower()
+            attrs = []
+            if simple.group(2):
+                for a_name, assigned, dq, sq in _SIMPLE_ATTR.findall(simple.group(2)):
+                    value = (dq if assigned[1] == '"' else sq) if assigned else None
+                    if value and "&" in value:
+                        value = unescape(value)
+                    attrs.append((a_name.lower(), value))
+            k = simple.end()
+            if simple.group(3):
+                m.handle_startendtag(tag, attrs)
+            else:
+                m.handle_starttag(tag, attrs)
+                if tag in RAW_TEXT_TAGS:
+                    close = _RAW_END[tag].search(doc, k)
+                    if close is None:
+                        return m.finish()  # raw text runs to the end of the input
+                    m.handle_endtag(tag)
+                    k = close.end()
+        elif nxt in _LETTERS and nxt:
             endpos = _start_tag_end(doc, i)
             if endpos >= 0:
                 name = _TAG_NAME.match(doc, i + 1)
