@@ -42,7 +42,13 @@ def _roster(spark: SparkSession, folder: str, captures: DataFrame | None = None)
 
 # -- site intake and URLs ----------------------------------------------------------------
 def load_sites(spark: SparkSession, folder: str) -> DataFrame:
-    return site_src.load_sites(tables.site_inputs(spark, folder))
+    """Normalise and validate every input; write accepted distinct sites and rejected inputs."""
+    inputs = tables.site_inputs(spark, folder)
+    sink_tables.publish_tables(
+        {"accepted_sites": site_src.accepted_sites(inputs), "rejected_inputs": site_src.rejected_inputs(inputs)},
+        work_folder(spark, "site_intake"), f"run-{uuid.uuid4().hex[:12]}",
+    )
+    return site_src.load_sites(inputs)
 
 
 def normalize_url(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,11 +84,22 @@ def parse_capture_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return cap_ops.capture_quality_report(tables.captures(spark, folder))
+    """Write clean captures and quarantined captures (with their issue) apart; report each capture."""
+    caps = tables.captures(spark, folder)
+    clean, quarantined = cap_ops.split_by_quality(caps)
+    sink_tables.publish_tables(
+        {"clean": clean, "quarantined": quarantined}, work_folder(spark, "capture_quality"), f"run-{uuid.uuid4().hex[:12]}"
+    )
+    return cap_ops.capture_quality_report(caps)
 
 
 def dedupe_captures(spark: SparkSession, folder: str) -> DataFrame:
-    return cap_ops.dedupe_captures(tables.captures(spark, folder))
+    """Write the capture store without replayed copies and return what was written."""
+    run = sink_tables.publish_tables(
+        {"captures": cap_ops.dedupe_captures(tables.captures(spark, folder))},
+        work_folder(spark, "dedupe_captures"), f"run-{uuid.uuid4().hex[:12]}",
+    )
+    return spark.read.schema(tables.CAPTURES_DDL).parquet(f"{run}/captures")
 
 
 # -- HTML elements -------------------------------------------------------------------------
@@ -421,3 +438,7 @@ def group_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def membership_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     r = _roster(spark, folder)
     return roles.membership_anomaly_scores(r.users, r.categories)
+
+
+def member_turnover_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.member_turnover_monthly(hist.membership_changes(tables.captures(spark, folder)))

@@ -199,3 +199,16 @@ def detail_urls(roster: Roster, captures: DataFrame) -> DataFrame:
     return roster.details.select("site_url", "group_pos", "group_uid", "url").join(captured, "url", "left").select(
         "site_url", "group_pos", "group_uid", "url", F.coalesce("captured", F.lit(False)).alias("captured")
     )
+
+
+def member_turnover_monthly(changes: DataFrame) -> DataFrame:
+    """Members added and removed per group page and UTC month, from ``membership_changes``.
+
+    ``month`` is the first day of the month of the later capture of each pair.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("captured_at") / 86_400_000_000).cast("int")), "month")
+    return changes.groupBy("url", month.alias("month")).agg(
+        F.count(F.when(F.col("change") == "added", 1)).alias("n_added"),
+        F.count(F.when(F.col("change") == "removed", 1)).alias("n_removed"),
+        F.count_distinct("capture_id").alias("n_changed_captures"),
+    )
