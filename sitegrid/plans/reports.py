@@ -244,3 +244,80 @@ def attach_parent(roster: Roster) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) for the reports, over views of the roster tables named groups,
+# users, categories and failures. Tests compare the Spark reports with them.
+GROUP_MEMBER_COUNTS_SQL = """
+SELECT g.site_url, g.group_pos, g.group_uid, g.group_name,
+  (SELECT count(*) FROM users u WHERE u.site_url = g.site_url AND u.group_pos = g.group_pos) AS n_user_rows,
+  (SELECT count(DISTINCT user_uid) FROM users u WHERE u.site_url = g.site_url AND u.group_pos = g.group_pos) AS n_users,
+  (SELECT count(DISTINCT category_uid) FROM categories c WHERE c.site_url = g.site_url AND c.group_pos = g.group_pos)
+    AS n_categories,
+  coalesce((SELECT any_value(reason) FROM failures f WHERE f.site_url = g.site_url AND f.group_uid = g.group_uid),
+           'ready') AS detail_status
+FROM groups g
+"""
+EMPTY_GROUPS_SQL = """
+SELECT g.site_url, g.group_pos, g.group_uid, g.group_name FROM groups g
+WHERE NOT EXISTS (SELECT 1 FROM failures f WHERE f.site_url = g.site_url AND f.group_uid = g.group_uid)
+  AND NOT EXISTS (SELECT 1 FROM users u WHERE u.site_url = g.site_url AND u.group_pos = g.group_pos)
+"""
+DUPLICATE_GROUP_UIDS_SQL = """
+SELECT site_url, group_uid, count(*) AS n_rows, list_sort(list(DISTINCT group_name)) AS group_names
+FROM groups GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+DUPLICATE_MEMBERSHIPS_SQL = """
+SELECT site_url, group_pos, any_value(group_uid) AS group_uid, user_uid, count(*) AS n_rows
+FROM users GROUP BY site_url, group_pos, user_uid HAVING count(*) >= 2
+"""
+USER_GROUP_COUNTS_SQL = """
+SELECT site_url, user_uid, count(DISTINCT group_uid) AS n_groups, list_sort(list(DISTINCT group_uid)) AS group_uids,
+       list_sort(list(DISTINCT user_name)) AS user_names
+FROM users GROUP BY 1, 2
+"""
+CATEGORY_GROUP_COUNTS_SQL = """
+SELECT site_url, category_uid, count(DISTINCT group_uid) AS n_groups, count(*) AS n_rows,
+       list_sort(list(DISTINCT category_name)) AS category_names
+FROM categories GROUP BY 1, 2
+"""
+USER_CATEGORY_ACCESS_SQL = """
+SELECT u.site_url, u.user_uid, c.category_uid, count(DISTINCT u.group_uid) AS n_groups,
+       list_sort(list(DISTINCT u.group_uid)) AS via_groups
+FROM users u JOIN categories c ON u.site_url = c.site_url AND u.group_pos = c.group_pos
+GROUP BY 1, 2, 3
+"""
+AD_GROUP_LINKS_SQL = """
+SELECT ad_group, count(DISTINCT site_url) AS n_sites, count(*) AS n_group_rows, list_sort(list(DISTINCT site_url)) AS sites
+FROM groups WHERE ad_group <> '' GROUP BY 1
+"""
+CROSS_SITE_USERS_SQL = """
+SELECT user_uid, count(DISTINCT site_url) AS n_sites, list_sort(list(DISTINCT site_url)) AS sites,
+       count(DISTINCT (site_url, group_uid)) AS n_groups
+FROM users WHERE user_uid <> '' GROUP BY 1 HAVING count(DISTINCT site_url) >= 2
+"""
+TOP_USERS_BY_GROUPS_SQL = """
+SELECT site_url, CAST(rank AS INTEGER) AS rank, user_uid, n_groups FROM (
+  SELECT site_url, user_uid, n_groups,
+         row_number() OVER (PARTITION BY site_url ORDER BY n_groups DESC, user_uid) AS rank
+  FROM (SELECT site_url, user_uid, count(DISTINCT group_uid) AS n_groups FROM users WHERE user_uid <> '' GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+TOP_CATEGORIES_SQL = """
+SELECT site_url, CAST(rank AS INTEGER) AS rank, category_uid, category_name, n_groups FROM (
+  SELECT site_url, category_uid, min(category_name) AS category_name, count(DISTINCT group_uid) AS n_groups,
+         row_number() OVER (PARTITION BY site_url ORDER BY count(DISTINCT group_uid) DESC, category_uid) AS rank
+  FROM categories GROUP BY 1, 2
+) WHERE rank <= 3
+"""
+FAILURE_SUMMARY_SQL = """
+SELECT site_url, CASE WHEN group_uid IS NULL THEN 'listing' ELSE 'detail' END AS page_kind, reason, count(*) AS n_pages
+FROM failures GROUP BY 1, 2, 3
+"""
+SORT_CATEGORIES_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY site_url ORDER BY category_name, group_pos, option_pos) AS INTEGER) AS row_no
+FROM categories
+"""
+DOCUMENT_ORDER_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY site_url ORDER BY group_pos, option_pos) AS INTEGER) AS row_no FROM users
+"""

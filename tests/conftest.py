@@ -54,16 +54,12 @@ def _norm(value):
         return ("ts", value.isoformat())
     if isinstance(value, dt.date):
         return ("date", value.isoformat())
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0):
+        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     if hasattr(value, "item"):
         value = value.item()
     if isinstance(value, float):
         return round(value, 9)
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, int):
-        return value
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
-        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     return value
 
 
