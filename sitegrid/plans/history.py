@@ -212,3 +212,32 @@ def member_turnover_monthly(changes: DataFrame) -> DataFrame:
         F.count(F.when(F.col("change") == "removed", 1)).alias("n_removed"),
         F.count_distinct("capture_id").alias("n_changed_captures"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for capture_freshness with the
+# default ``now``.
+CAPTURE_FRESHNESS_SQL = r"""
+WITH sites AS (
+  SELECT DISTINCT rtrim(trim(raw_url, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) ||
+         chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) ||
+         chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) ||
+         chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)), '/') || '/' AS site_url
+  FROM site_inputs
+), accepted AS (
+  SELECT site_url FROM sites
+  WHERE regexp_full_match(site_url, 'https://[a-zA-Z0-9-]+\.sharepoint\.com/sites/[a-zA-Z0-9_-]+/')
+), last AS (
+  SELECT a.site_url,
+    (SELECT max(captured_at) FROM captures c WHERE c.url = a.site_url || '_layouts/15/PWA/Admin/ManageGroups.aspx')
+      AS last_listing_at,
+    (SELECT max(captured_at) FROM captures c
+      WHERE starts_with(c.url, a.site_url || '_layouts/15/PWA/Admin/AddModifyGroup.aspx?groupUid=')) AS last_detail_at
+  FROM accepted a
+)
+SELECT site_url, last_listing_at, last_detail_at,
+  CAST(floor((epoch_us(TIMESTAMPTZ '2026-06-29 00:00:00+00') - epoch_us(last_listing_at)) / 86400000000) AS INTEGER)
+    AS listing_age_days,
+  last_listing_at IS NULL OR
+    floor((epoch_us(TIMESTAMPTZ '2026-06-29 00:00:00+00') - epoch_us(last_listing_at)) / 86400000000) > 30 AS stale
+FROM last
+"""

@@ -13,8 +13,10 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Pages are a few kB to a few hundred kB; smaller Arrow batches keep scanner memory flat.
+    # Pages are a few kB to a few hundred kB; batches capped by count and by bytes keep the
+    # scanner's memory flat however large the pages are.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
 }
 
 
