@@ -321,3 +321,29 @@ FROM categories
 DOCUMENT_ORDER_SQL = """
 SELECT *, CAST(row_number() OVER (PARTITION BY site_url ORDER BY group_pos, option_pos) AS INTEGER) AS row_no FROM users
 """
+GROUP_NAME_COLLISIONS_SQL = r"""
+SELECT site_url, name_key, count(DISTINCT group_uid) AS n_uids, list_sort(list(DISTINCT group_uid)) AS group_uids
+FROM (
+  SELECT site_url, group_uid,
+    trim(regexp_replace(lower(group_name),
+      '[\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200B}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+      ' ', 'g'), ' ') AS name_key
+  FROM groups
+) GROUP BY 1, 2 HAVING count(DISTINCT group_uid) >= 2
+"""
+ATTACH_PARENT_SQL = """
+SELECT site_url, group_pos, group_uid, group_name, 'users' AS list, option_pos, user_uid AS uid, user_name AS name FROM users
+UNION ALL
+SELECT site_url, group_pos, group_uid, group_name, 'categories', option_pos, category_uid, category_name FROM categories
+"""
+SITE_ROSTER_SUMMARY_SQL = """
+SELECT s.site_url,
+  coalesce((SELECT any_value(reason) FROM failures f WHERE f.site_url = s.site_url AND f.group_uid IS NULL), 'ready')
+    AS listing_status,
+  (SELECT count(*) FROM groups g WHERE g.site_url = s.site_url) AS n_group_rows,
+  (SELECT count(*) FROM users u WHERE u.site_url = s.site_url) AS n_user_rows,
+  (SELECT count(*) FROM categories c WHERE c.site_url = s.site_url) AS n_category_rows,
+  (SELECT count(DISTINCT user_uid) FROM users u WHERE u.site_url = s.site_url) AS n_users,
+  (SELECT count(*) FROM failures f WHERE f.site_url = s.site_url AND f.group_uid IS NOT NULL) AS n_failed_details
+FROM sites s
+"""

@@ -53,12 +53,14 @@ def brute_roster(site_inputs: list[dict], captures: list[dict]):
         if row["url"] not in latest or row["capture_id"] > latest[row["url"]]["capture_id"]:
             latest[row["url"]] = row
     groups, users, cats, failures = [], [], [], []
+    ready_listings, ready_details = [], []
     for site in sorted(sites):
         page = latest.get(site + LISTING)
         reason = _reason(page, ROW_ID)
         if reason:
             failures.append((site, None, site + LISTING, reason))
             continue
+        ready_listings.append((site, site + LISTING, page["capture_id"]))
         rows = scan_page(page["html"], (Selector("r", "tr", "id", ROW_ID, child_tag="td"),))[0]
         for pos, row in enumerate(rows):
             cells = ["".join(t.strip() for t in c["texts"]) for c in row["children"]]
@@ -72,8 +74,9 @@ def brute_roster(site_inputs: list[dict], captures: list[dict]):
             if reason:
                 failures.append((site, key, detail_url, reason))
                 continue
+            ready_details.append((site, pos, key, detail_url, detail["capture_id"]))
             for opos, (uid, name) in enumerate(_options(detail["html"], USERS)):
                 users.append((site, key, cells[1], uid, name, pos, opos))
             for opos, (uid, name) in enumerate(_options(detail["html"], CATS)):
                 cats.append((site, uid, name, key, cells[1], pos, opos))
-    return groups, users, cats, failures
+    return groups, users, cats, failures, ready_listings, ready_details

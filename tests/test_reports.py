@@ -20,7 +20,7 @@ def roster_and_db(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
     roster = build_roster(tables.site_inputs(spark, folder), tables.captures(spark, folder))
     con = duckdb.connect()
-    for name in ("groups", "users", "categories", "failures"):
+    for name in ("groups", "users", "categories", "failures", "sites"):
         frame = getattr(roster, name).toPandas()
         con.register(f"{name}_frame", frame)
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_frame")
@@ -43,6 +43,9 @@ CASES = {
     "failure_summary": (lambda r: rep.failure_summary(r.failures), rep.FAILURE_SUMMARY_SQL),
     "sort_categories": (lambda r: rep.sort_categories(r.categories), rep.SORT_CATEGORIES_SQL),
     "document_order": (lambda r: rep.document_order(r.users), rep.DOCUMENT_ORDER_SQL),
+    "group_name_collisions": (lambda r: rep.group_name_collisions(r.groups), rep.GROUP_NAME_COLLISIONS_SQL),
+    "attach_parent": (lambda r: rep.attach_parent(r), rep.ATTACH_PARENT_SQL),
+    "site_roster_summary": (lambda r: rep.site_roster_summary(r), rep.SITE_ROSTER_SUMMARY_SQL),
 }
 
 

@@ -25,7 +25,7 @@ def test_roster_matches_row_by_row_python(spark, data_root, folder):
     inputs = tables.site_inputs(spark, path)
     caps = tables.captures(spark, path)
     roster = build_roster(inputs, caps)
-    groups, users, cats, failures = brute_roster(
+    groups, users, cats, failures, ready_listings, ready_details = brute_roster(
         [r.asDict() for r in inputs.collect()], [r.asDict() for r in caps.collect()]
     )
     assert _collect(roster.groups) == sorted(groups)
@@ -33,6 +33,10 @@ def test_roster_matches_row_by_row_python(spark, data_root, folder):
     assert _collect(roster.categories) == sorted(cats)
     assert sorted(roster.failures.collect(), key=repr) == sorted(failures, key=repr)
     assert roster_union(roster).count() == len(groups) + len(users) + len(cats)
+    listings = roster.listings.filter(F.col("reason").isNull()).select("site_url", "listing_url", "capture_id")
+    assert _collect(listings) == sorted(ready_listings)
+    details = roster.details.filter(F.col("reason").isNull()).select("site_url", "group_pos", "group_uid", "url", "capture_id")
+    assert _collect(details) == sorted(ready_details)
 
 
 SITE = "https://t1.sharepoint.com/sites/pwa/"
