@@ -132,7 +132,9 @@ def keep_latest_captures(captures: DataFrame, max_broadcast_rows: int = DEFAULT_
     Otherwise every capture goes on to the parse and ``max_by`` picks the latest after it.
     """
     latest_ids = captures.groupBy("url").agg(F.max("capture_id").alias("capture_id")).select("capture_id")
+    latest_ids = latest_ids.persist(StorageLevel.MEMORY_AND_DISK)  # counted, then broadcast: one pass
     if not has_at_most(latest_ids, max_broadcast_rows):
+        latest_ids.unpersist()
         return captures
     return captures.join(F.broadcast(latest_ids), "capture_id", "left_semi")
 

@@ -43,13 +43,18 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def spread_for_parse(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least the cluster's parallelism before CPU-heavy Python work.
 
-    A large store arrives in many file splits and is left as it is (no shuffle). Input that
-    arrives in fewer splits than there are cores, such as one big row group, is dealt out
-    round-robin so the page scanner runs on every core.
+    The split count is read from a plain scan of the same input files (file metadata only,
+    no job). A large store arrives in many file splits and is left as it is (no shuffle).
+    Input that arrives in fewer splits than there are cores, such as one big row group, is
+    dealt out round-robin so the page scanner runs on every core.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
     try:
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan's own splits
+        files = df.inputFiles()
+        if not files:
+            return df
+        current = spark.read.parquet(*files).rdd.getNumPartitions()
+    except Exception:  # inputs that are not Parquet files keep their own splits
         return df
     return df.repartition(target) if current < target else df
