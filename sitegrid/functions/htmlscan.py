@@ -242,6 +242,7 @@ _LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _SIMPLE_START = re.compile(
     r"""<([a-zA-Z][a-zA-Z0-9]*)((?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*(?:="[^"]*"|='[^']*')?)*)\s*(/?)>"""
 )
+_SIMPLE_END = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)>")
 _SIMPLE_ATTR = re.compile(r"""\s+([a-zA-Z_:][-a-zA-Z0-9_:.]*)(="([^"]*)"|='([^']*)')?""")
 
 
@@ -269,18 +270,27 @@ def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
     m = _Matcher(selectors)
     doc, n, i = html, len(html), 0
     find = html.find
+    on_data, on_start, on_end = m.handle_data, m.handle_starttag, m.handle_endtag
+    simple_start, simple_end = _SIMPLE_START.match, _SIMPLE_END.match
     while i < n:
         j = find("<", i)
         if j < 0:
             j = n
         if i < j:
-            m.handle_data(unescape(doc[i:j]))
+            text = doc[i:j]
+            on_data(unescape(text) if "&" in text else text)
         if j >= n:
             break
         i = j
         nxt = doc[i + 1 : i + 2]
         k = -1
-        simple = _SIMPLE_START.match(doc, i) if nxt in _LETTERS and nxt else None
+        if nxt == "/":
+            plain = simple_end(doc, i)
+            if plain is not None:
+                on_end(plain.group(1).lower())
+                i = plain.end()
+                continue
+        simple = simple_start(doc, i) if nxt in _LETTERS and nxt else None
         if simple is not None:
             tag = simple.group(1).lower()
             attrs = []
@@ -294,7 +304,7 @@ def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
             if simple.group(3):
                 m.handle_startendtag(tag, attrs)
             else:
-                m.handle_starttag(tag, attrs)
+                on_start(tag, attrs)
                 if tag in RAW_TEXT_TAGS:
                     close = _RAW_END[tag].search(doc, k)
                     if close is None:
