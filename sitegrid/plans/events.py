@@ -37,8 +37,12 @@ def timeouts_by_site(events: DataFrame) -> DataFrame:
     )
 
 
-def fetch_latency_percentiles(events: DataFrame, accuracy: int = 100000) -> DataFrame:
-    """Approximate p50, p90 and p99 load time per site, over distinct loaded events."""
+def fetch_latency_percentiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate p50, p90 and p99 load time per site, over distinct loaded events.
+
+    ``accuracy`` 1000 bounds the rank error by 0.1 % of a site's loads, with a sketch of a
+    few thousand entries per site however many loads it has.
+    """
     loads = distinct_events(
         events.filter((F.col("event_type") == "loaded") & F.col("elapsed_ms").isNotNull()).select("event_id", "url", "elapsed_ms")
     )

@@ -179,7 +179,7 @@ def approx_distinct_users_per_site(users: DataFrame, rsd: float = 0.01) -> DataF
     return users.groupBy("site_url").agg(F.approx_count_distinct("user_uid", rsd).cast("double").alias("est_users"))
 
 
-def approx_group_size_quantiles(roster: Roster, accuracy: int = 10000) -> DataFrame:
+def approx_group_size_quantiles(roster: Roster, accuracy: int = 1000) -> DataFrame:
     """Per site: group rows, and approximate median and 95th percentile of member rows."""
     sizes = group_member_counts(roster)
     q = F.percentile_approx("n_user_rows", [0.5, 0.95], accuracy)
