@@ -24,7 +24,7 @@ from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
 from .plans import roles
-from .plans.roster import Roster, build_roster, roster_tables, roster_union, roster_union_of
+from .plans.roster import Roster, build_roster, roster_tables, roster_union_of
 from .sinks import tables as sink_tables
 from .sinks import workbooks
 from .sources import sites as site_src
