@@ -6,11 +6,12 @@ session time zone is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.urls import is_login_page, site_of_url
 from ..layout import DEFAULT_LAYOUT, PageLayout
+from .ordering import number_rows, running_sum
 
 HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
@@ -82,18 +83,21 @@ def login_redirect_rate_hourly(events: DataFrame) -> DataFrame:
 def crawl_sessions(events: DataFrame, gap_minutes: int = 5) -> DataFrame:
     """Split each crawl's events into sessions separated by more than ``gap_minutes`` of quiet.
 
-    Sessions are found with a lag over each crawl's events; a crawl is one site's visit, so
-    its events are bounded by the crawl's duration.
+    Events are numbered per crawl (``number_rows``), each is joined to the previous one on
+    (crawl_id, number - 1), and session numbers are a running count of session starts, so
+    a crawl with a large share of all events is still spread over many tasks.
     """
     e = distinct_events(events.select("event_id", "crawl_id", "url", "event_type", "event_time"))
-    w = Window.partitionBy("crawl_id").orderBy("event_time", "event_id")
+    seq = number_rows(e, ["crawl_id"], ["event_time", "event_id"], "seq")
+    prev = seq.select("crawl_id", (F.col("seq") + 1).alias("seq"), F.col("event_time").alias("prev_time"))
     gap_us = gap_minutes * 60_000_000
-    prev = F.lag("event_time").over(w)
-    starts = e.withColumn(
-        "_start", F.when(prev.isNull() | (F.unix_micros("event_time") - F.unix_micros(prev) > gap_us), 1).otherwise(0)
+    starts = seq.join(prev, ["crawl_id", "seq"], "left").withColumn(
+        "_start",
+        F.when(F.col("prev_time").isNull() | (F.unix_micros("event_time") - F.unix_micros("prev_time") > gap_us), 1)
+        .otherwise(0),
     )
-    numbered = starts.withColumn("session_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    return numbered.groupBy("crawl_id", "session_no").agg(
+    numbered = running_sum(starts, ["crawl_id"], ["seq"], "_start", "session_no")
+    return numbered.groupBy("crawl_id", F.col("session_no").cast("int").alias("session_no")).agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("url").alias("n_urls"),
         F.count(F.when(F.col("event_type") == "timeout", 1)).alias("n_timeouts"),

@@ -66,3 +66,43 @@ def _number_rows_by_range(df, key_cols, order_cols, out_col, num_partitions, max
     return numbered.withColumn(
         out_col, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("int")
     ).drop("_rid", "_range", "_first", "_offset")
+
+
+def running_sum(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    out_col: str,
+    num_partitions: int | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_window_rows: int = DEFAULT_WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``out_col``: running sum of ``value_col`` within each key, in ``order_cols`` order.
+
+    As ``number_rows``: a plain window when every key is proven small; otherwise sums are
+    taken inside key ranges (each range bounded in size) and shifted by the totals of the
+    same key in earlier ranges. ``key_cols + order_cols`` must identify a row.
+    """
+    largest = df.groupBy(*key_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_rows:
+        w = Window.partitionBy(*key_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out_col, F.sum(value_col).over(w))
+    spark = df.sparkSession
+    work_folder(spark, "running-sums")
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *key_cols, *order_cols)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local_w = Window.partitionBy("_range", *key_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(value_col).over(local_w))
+    totals = ranged.groupBy("_range", *key_cols).agg(F.sum(value_col).alias("_total"))
+    before = Window.partitionBy(*key_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *key_cols, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(broadcast_if_small(offsets, max_broadcast_rows), ["_range", *key_cols])
+        .withColumn(out_col, F.col("_local") + F.col("_offset"))
+        .drop("_range", "_local", "_offset")
+    )

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sitegrid.plans.ordering import number_rows
+from sitegrid.plans.ordering import number_rows, running_sum
 
 
 def test_number_rows_matches_window(spark):
@@ -20,3 +20,16 @@ def test_number_rows_matches_window(spark):
             got = number_rows(df.repartition(parts), ["k"], ["v", "id"], num_partitions=parts + 2,
                               max_window_rows=window_rows)
             assert {(r.k, r.id): r.row_no for r in got.collect()} == want
+
+
+def test_running_sum_matches_window(spark):
+    rng = random.Random(11)
+    # made-up rows: a hot key and small keys, values 0/1 like session starts
+    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randrange(30)}", rng.randrange(500), i, rng.randrange(2))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, v int, id int, x int")
+    w = Window.partitionBy("k").orderBy("v", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.k, r.id): r.s for r in df.withColumn("s", F.sum("x").over(w)).collect()}
+    for window_rows in (0, 10_000):
+        got = running_sum(df.repartition(5), ["k"], ["v", "id"], "x", "s", num_partitions=6, max_window_rows=window_rows)
+        assert {(r.k, r.id): r.s for r in got.collect()} == want
