@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns of the input tables that jobs read (a scan selects only what a plan needs).
 CAPTURE_COLUMNS = ("capture_id", "crawl_id", "url", "final_url", "status_code", "html", "captured_at", "stored_at")
@@ -51,3 +52,20 @@ def crawl_runs(spark: SparkSession, folder: str) -> DataFrame:
 def web_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Shared web pages (page_id, url, html)."""
     return read_table(spark, folder, "pages").select("page_id", "url", "html")
+
+
+PAGES_DDL = "page_id bigint, url string, html string, final_url string"
+
+
+def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A table of captured pages: ``page_id, url, html`` and ``final_url`` (NULL when absent).
+
+    Parquet is read with its own schema (its columns are pruned by later projections);
+    JSON lines are read with the declared schema, so no inference pass runs over the pages.
+    """
+    if fmt == "json":
+        return spark.read.schema(PAGES_DDL).json(path)
+    df = spark.read.format(fmt).load(path)
+    if "final_url" not in df.columns:
+        df = df.withColumn("final_url", F.lit(None).cast("string"))
+    return df.select("page_id", "url", "html", "final_url")

@@ -79,3 +79,15 @@ def test_empty_sheets_still_get_headers(spark):
     sheets = {(r.sheet, r.row_no) for r in cells.collect()}
     assert ("Users", 1) in sheets and ("Categories", 1) in sheets
     assert not any(s == "Users" and r > 1 for s, r in sheets)
+
+
+def test_scan_pages_reads_parquet_and_json(spark):
+    from sitegrid.sources.tables import scan_pages
+
+    folder = tempfile.mkdtemp(prefix="sitegrid-pages-")
+    rows = [(1, "https://x/a", "<p>a</p>"), (2, "https://x/b", None)]  # made-up pages
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{folder}/p")
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.json(f"{folder}/j")
+    for df in (scan_pages(spark, f"{folder}/p"), scan_pages(spark, f"{folder}/j", "json")):
+        assert df.columns == ["page_id", "url", "html", "final_url"]
+        assert sorted((r.page_id, r.html, r.final_url) for r in df.collect()) == [(1, "<p>a</p>", None), (2, None, None)]
