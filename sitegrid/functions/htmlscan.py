@@ -62,6 +62,9 @@ class Selector:
     exists_only: bool = False
 
 
+_NONE: tuple = ()
+
+
 def _attr_map(attrs: list) -> dict[str, str]:
     """Attribute map: first of repeated names wins; a valueless attribute is ''."""
     amap: dict[str, str] = {}
@@ -83,10 +86,16 @@ class _Matcher:
 
     def __init__(self, selectors: tuple[Selector, ...]):
         self.selectors = selectors
-        # Selector fields as plain tuples: read once per start tag.
-        self.plan = [
-            (i, s.tag, s.attr, s.value, s.exists_only, s.first_only, s.child_tag) for i, s in enumerate(selectors)
-        ]
+        # Selector fields as plain tuples, indexed by tag: a start tag is checked only
+        # against the selectors of its own tag and those that accept any tag.
+        self.by_tag: dict[str, list] = {}
+        self.any_tag: list = []
+        for i, s in enumerate(selectors):
+            entry = (i, s.attr, s.value, s.exists_only, s.first_only, s.child_tag)
+            if s.tag is None:
+                self.any_tag.append(entry)
+            else:
+                self.by_tag.setdefault(s.tag, []).append(entry)
         self.results: list = [False if s.exists_only else [] for s in selectors]
         # Each open element: [tag, records it opened, containers it opened].
         self.stack: list[list] = []
@@ -156,9 +165,10 @@ class _Matcher:
                     self.open_texts.append(child["texts"])
                     n_texts += 1
         n_containers = 0
-        for i, sel_tag, sel_attr, sel_value, exists_only, first_only, child_tag in self.plan:
-            if sel_tag is not None and sel_tag != tag:
-                continue
+        candidates = self.by_tag.get(tag, _NONE)
+        if attrs and self.any_tag:
+            candidates = [*candidates, *self.any_tag] if candidates else self.any_tag
+        for i, sel_attr, sel_value, exists_only, first_only, child_tag in candidates:
             if sel_attr is not None and _first_attr(attrs, sel_attr) != sel_value:
                 continue
             if exists_only:
