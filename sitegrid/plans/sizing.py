@@ -52,7 +52,7 @@ def spread_for_parse(df: DataFrame, min_partitions: int | None = None) -> DataFr
     target = min_partitions or spark.sparkContext.defaultParallelism
     try:
         files = df.inputFiles()
-        if not files:
+        if not files or len(files) >= target:  # at least one split per file already
             return df
         current = spark.read.parquet(*files).rdd.getNumPartitions()
     except Exception:  # inputs that are not Parquet files keep their own splits
