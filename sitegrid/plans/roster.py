@@ -8,7 +8,9 @@ Plan, for any number of sites in one job::
     groups ─ detail URL ───────────────────────────────┴ left join ─ ready? ─┬─ posexplode ─► users, categories
                                                                              └─ not ready ──► failures
 
-Each capture is parsed once, on the executor that scanned it, and only the compact parse
+Captures of other sites, and superseded captures of a URL, are dropped in the scan by
+broadcast semi-joins whenever the site list and the latest-id list are proven small, so
+each current page is parsed once, on the executor that scanned it; only the compact parse
 result (row keys and cell texts, option values and names) reaches a shuffle. The latest
 capture of a URL is picked *before* any readiness test, so a failed new capture is never
 hidden by an older good one. Positions come from ``posexplode``, so the order of grid rows
