@@ -91,3 +91,19 @@ def test_scan_pages_reads_parquet_and_json(spark):
     for df in (scan_pages(spark, f"{folder}/p"), scan_pages(spark, f"{folder}/j", "json")):
         assert df.columns == ["page_id", "url", "html", "final_url"]
         assert sorted((r.page_id, r.html, r.final_url) for r in df.collect()) == [(1, "<p>a</p>", None), (2, None, None)]
+
+
+def test_publish_is_all_or_nothing(spark):
+    from sitegrid.sinks.tables import publish_tables
+
+    out = tempfile.mkdtemp(prefix="sitegrid-publish-")
+    good = spark.range(3).withColumnRenamed("id", "x")
+    failing = spark.range(3).select((F.lit(1) / (F.col("id") - F.col("id"))).cast("int").alias("x"))  # fails at write
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    with pytest.raises(Exception):
+        publish_tables({"a": good, "b": failing}, out, "run-1")
+    assert not os.path.exists(os.path.join(out, "run-1"))  # nothing visible from the failed run
+    final = publish_tables({"a": good, "b": good}, out, "run-1")
+    assert spark.read.parquet(f"{final}/b").count() == 3
+    with pytest.raises(FileExistsError):
+        publish_tables({"a": good}, out, "run-1")  # an existing run is never replaced
