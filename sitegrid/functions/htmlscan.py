@@ -249,10 +249,10 @@ _RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in RAW_TEXT_TAGS
 _LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 # Fast path for ordinary start tags: alphanumeric name, quoted or bare-name attributes
 # separated by whitespace. Anything else takes the tolerant path above.
-_SIMPLE_START = re.compile(
-    r"""<([a-zA-Z][a-zA-Z0-9]*)((?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*(?:="[^"]*"|='[^']*')?)*)\s*(/?)>"""
+_PLAIN_TAG = re.compile(
+    r"""<(?:([a-zA-Z][a-zA-Z0-9]*)((?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*(?:="[^"]*"|='[^']*')?)*)\s*(/?)>"""
+    r"""|/([a-zA-Z][a-zA-Z0-9]*)>)"""
 )
-_SIMPLE_END = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)>")
 _SIMPLE_ATTR = re.compile(r"""\s+([a-zA-Z_:][-a-zA-Z0-9_:.]*)(="([^"]*)"|='([^']*)')?""")
 
 
@@ -281,7 +281,7 @@ def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
     doc, n, i = html, len(html), 0
     find = html.find
     on_data, on_start, on_end = m.handle_data, m.handle_starttag, m.handle_endtag
-    simple_start, simple_end = _SIMPLE_START.match, _SIMPLE_END.match
+    plain_tag = _PLAIN_TAG.match
     while i < n:
         j = find("<", i)
         if j < 0:
@@ -292,26 +292,24 @@ def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
         if j >= n:
             break
         i = j
-        nxt = doc[i + 1 : i + 2]
         k = -1
-        if nxt == "/":
-            plain = simple_end(doc, i)
-            if plain is not None:
-                on_end(plain.group(1).lower())
+        plain = plain_tag(doc, i)
+        if plain is not None:
+            name, attr_text, closing, end_name = plain.groups()
+            if end_name is not None:
+                on_end(end_name.lower())
                 i = plain.end()
                 continue
-        simple = simple_start(doc, i) if nxt in _LETTERS and nxt else None
-        if simple is not None:
-            tag = simple.group(1).lower()
+            tag = name.lower()
             attrs = []
-            if simple.group(2):
-                for a_name, assigned, dq, sq in _SIMPLE_ATTR.findall(simple.group(2)):
+            if attr_text:
+                for a_name, assigned, dq, sq in _SIMPLE_ATTR.findall(attr_text):
                     value = (dq if assigned[1] == '"' else sq) if assigned else None
                     if value and "&" in value:
                         value = unescape(value)
                     attrs.append((a_name.lower(), value))
-            k = simple.end()
-            if simple.group(3):
+            k = plain.end()
+            if closing:
                 m.handle_startendtag(tag, attrs)
             else:
                 on_start(tag, attrs)
@@ -321,7 +319,10 @@ def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
                         return m.finish()  # raw text runs to the end of the input
                     m.handle_endtag(tag)
                     k = close.end()
-        elif nxt in _LETTERS and nxt:
+            i = k
+            continue
+        nxt = doc[i + 1 : i + 2]
+        if nxt in _LETTERS and nxt:
             endpos = _start_tag_end(doc, i)
             if endpos >= 0:
                 name = _TAG_NAME.match(doc, i + 1)
