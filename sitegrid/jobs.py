@@ -442,3 +442,7 @@ def membership_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_turnover_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return hist.member_turnover_monthly(hist.membership_changes(tables.captures(spark, folder)))
+
+
+def stale_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.stale_memberships(_roster(spark, folder))

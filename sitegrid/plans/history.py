@@ -241,3 +241,23 @@ SELECT site_url, last_listing_at, last_detail_at,
     floor((epoch_us(TIMESTAMPTZ '2026-06-29 00:00:00+00') - epoch_us(last_listing_at)) / 86400000000) > 30 AS stale
 FROM last
 """
+
+
+def stale_memberships(roster: Roster, now: _dt.datetime = DEFAULT_NOW, max_age_days: int = 30) -> DataFrame:
+    """Users rows whose group page was last read more than ``max_age_days`` before ``now``.
+
+    ``page_captured_at`` is the capture the membership was read from; ``age_days`` whole
+    days (floor) from it to ``now``. Access reviews use it to spot memberships that rest on
+    old page captures.
+    """
+    now_us = int(now.timestamp() * 1_000_000)
+    pages = roster.details.filter(F.col("reason").isNull()).select(
+        "site_url", "group_pos", F.col("captured_at").alias("page_captured_at")
+    )
+    age = F.floor((F.lit(now_us) - F.unix_micros("page_captured_at")) / 86_400_000_000).cast("int")
+    return (
+        roster.users.join(pages, ["site_url", "group_pos"])
+        .withColumn("age_days", age)
+        .filter(F.col("age_days") > max_age_days)
+        .select("site_url", "group_uid", "user_uid", "user_name", "group_pos", "option_pos", "page_captured_at", "age_days")
+    )

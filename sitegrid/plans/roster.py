@@ -203,7 +203,7 @@ def assemble_roster(
 
     dpages = detail_pages.select("url", *PAGE_COLUMNS, "users", "categories")
     details = groups.join(dpages, "url", "left").select(
-        "site_url", "group_pos", "group_uid", "group_name", "url", "capture_id",
+        "site_url", "group_pos", "group_uid", "group_name", "url", "capture_id", "captured_at",
         page_reason(F.col("capture_id"), F.col("login"), F.col("html_null"), F.col("gate")).alias("reason"),
         "users", "categories",
     )

@@ -70,3 +70,26 @@ def test_group_changes_and_history(spark):
     history = sorted((r.group_uid, r.group_name, r.valid_from.day, r.valid_to.day if r.valid_to else None)
                      for r in group_history(caps).collect())
     assert history == [("g1", "A", 1, 2), ("g1", "A", 4, None), ("g1", "A2", 2, 4), ("g2", "B", 1, 2), ("g3", "C", 2, None)]
+
+
+def test_stale_memberships(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from sitegrid.plans.history import DEFAULT_NOW, stale_memberships
+    from sitegrid.plans.roster import build_roster
+    from sitegrid.sources import tables
+
+    folder = os.path.join(data_root, "sf0.01")
+    roster = build_roster(tables.site_inputs(spark, folder), tables.captures(spark, folder))
+    got = {(r.site_url, r.group_pos, r.option_pos): r.age_days for r in stale_memberships(roster).collect()}
+    pages = {(r.site_url, r.group_pos): r.captured_at
+             for r in roster.details.filter(F.col("reason").isNull()).collect()}
+    now = DEFAULT_NOW.replace(tzinfo=None)  # collected timestamps are naive UTC in this session
+    want = {}
+    for u in roster.users.collect():
+        age = (now - pages[(u.site_url, u.group_pos)]).days
+        if age > 30:
+            want[(u.site_url, u.group_pos, u.option_pos)] = age
+    assert got == want and want
