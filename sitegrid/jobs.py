@@ -446,3 +446,8 @@ def member_turnover_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_memberships(spark: SparkSession, folder: str) -> DataFrame:
     return hist.stale_memberships(_roster(spark, folder))
+
+
+def site_access_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    r = _roster(spark, folder)
+    return rep.site_access_matrix(r.users, r.categories)

@@ -121,6 +121,21 @@ def user_category_access(users: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def site_access_matrix(users: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per site user: every category reachable through any of the user's groups, sorted.
+
+    Users in groups without categories get an empty list; '' uids are kept as in Users.
+    """
+    reach = user_category_access(users, categories).select("site_url", "user_uid", "category_uid")
+    members = users.select("site_url", "user_uid").distinct()
+    per_user = reach.groupBy("site_url", "user_uid").agg(sorted_distinct("category_uid").alias("categories"))
+    return members.join(per_user, ["site_url", "user_uid"], "left").select(
+        "site_url", "user_uid",
+        F.coalesce(F.size("categories"), F.lit(0)).cast("bigint").alias("n_categories"),
+        F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"),
+    )
+
+
 def ad_group_links(groups: DataFrame) -> DataFrame:
     """Directory groups synchronised into project groups, across all sites."""
     return (
@@ -347,3 +362,13 @@ SELECT s.site_url,
   (SELECT count(*) FROM failures f WHERE f.site_url = s.site_url AND f.group_uid IS NOT NULL) AS n_failed_details
 FROM sites s
 """
+SITE_ACCESS_MATRIX_SQL = """
+SELECT m.site_url, m.user_uid,
+  (SELECT count(DISTINCT c.category_uid) FROM users u JOIN categories c
+     ON u.site_url = c.site_url AND u.group_pos = c.group_pos
+   WHERE u.site_url = m.site_url AND u.user_uid = m.user_uid) AS n_categories,
+  coalesce((SELECT list_sort(list(DISTINCT c.category_uid)) FROM users u JOIN categories c
+     ON u.site_url = c.site_url AND u.group_pos = c.group_pos
+   WHERE u.site_url = m.site_url AND u.user_uid = m.user_uid), []) AS categories
+FROM (SELECT DISTINCT site_url, user_uid FROM users) m
+"""

@@ -46,6 +46,7 @@ CASES = {
     "group_name_collisions": (lambda r: rep.group_name_collisions(r.groups), rep.GROUP_NAME_COLLISIONS_SQL),
     "attach_parent": (lambda r: rep.attach_parent(r), rep.ATTACH_PARENT_SQL),
     "site_roster_summary": (lambda r: rep.site_roster_summary(r), rep.SITE_ROSTER_SUMMARY_SQL),
+    "site_access_matrix": (lambda r: rep.site_access_matrix(r.users, r.categories), rep.SITE_ACCESS_MATRIX_SQL),
 }
 
 
