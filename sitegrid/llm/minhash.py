@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..plans.components import connected_components
 from ..plans.sizing import work_folder
+from .blocks import deal_blocks
 from .shingles import SHINGLE_WORDS, mix, shingle_hashes, slices, word_hashes
 
 BANDS = 24  # with four values a band, a pair at 0.75 is missed with a chance of about 1 in 9,000
@@ -140,19 +141,8 @@ def near_duplicates(
     sizes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
     members = members.join(sizes.select("set_id", "n_shingles"), "set_id").checkpoint()
 
-    blocks = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("w")).select(
-        "bucket", F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("w") / BLOCK_SHINGLES)).cast("int").alias("parts")
-    )
-    cells = max(1, members.count() // BLOCK_SETS)  # small buckets share a task's call
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = members.select("bucket", "set_id").join(blocks, "bucket").select("*", own.alias("own"), other.alias("other")).select(
-        "set_id",
-        F.when(F.col("parts") == 1, F.pmod(F.xxhash64("bucket"), F.lit(cells)))
-        .otherwise(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-        .alias("cell"),
-    )
-    links = dealt.distinct().join(sizes, "set_id").groupBy("cell").applyInArrow(_linker(percent), "a binary, b binary")
+    dealt = deal_blocks(members, "bucket", "set_id", BLOCK_SETS, F.col("n_shingles"), BLOCK_SHINGLES).select("set_id", "cell").distinct()
+    links = dealt.join(sizes, "set_id").groupBy("cell").applyInArrow(_linker(percent), "a binary, b binary")
     clusters = connected_components(links, "a", "b")
 
     by_set = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
