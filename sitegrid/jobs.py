@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .functions.text import strip_whitespace, text_compact, text_trimmed
 from .functions.urls import normalize_url as normalize_url_col
 from .functions.urls import validate_site_url as validate_site_url_col
-from .layout import DETAIL_MARKER, LISTING_PATH, ROW_ID, USERS_ID
+from .layout import DETAIL_MARKER, LISTING_PATH, OUTPUT_NAME, ROW_ID, USERS_ID
 from .operators import captures as cap_ops
 from .operators import elements as el
 from .plans import events as ev
@@ -381,7 +381,7 @@ def incremental_roster_refresh(spark: SparkSession, folder: str, runs: int = 4)
     caps = tables.captures(spark, folder)
     probs = [i / runs for i in range(1, runs)]
     stored = caps.select(F.unix_micros("stored_at").alias("t"))
-    cuts = [int(v) for v in stored.approxQuantile("t", probs, 0.0)] + [stored.agg(F.max("t")).first()[0]]
+    cuts = [int(v) for v in stored.approxQuantile("t", probs, 0.001)] + [stored.agg(F.max("t")).first()[0]]
     root = work_folder(spark, f"roster-refresh-{uuid.uuid4().hex[:12]}")
     inputs = tables.site_inputs(spark, folder)
     store = None
@@ -401,9 +401,12 @@ def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     return sink_tables.write_tables(roster_tables(_roster(spark, folder)), _run_folder(spark, "tables"))
 
 
-def write_versioned(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the three tables as a run under the first free name in a fresh output folder."""
-    return sink_tables.write_versioned(roster_tables(_roster(spark, folder)), _run_folder(spark, "runs"))
+def write_versioned(spark: SparkSession, folder: str, output: str | None = None, base: str = OUTPUT_NAME) -> DataFrame:
+    """Write the three tables as a run under the first free name ``base``, ``base_1``, ... in ``output``.
+
+    Without ``output`` runs gather under the session's shared checkpoint folder.
+    """
+    return sink_tables.write_versioned(roster_tables(_roster(spark, folder)), output or work_folder(spark, "runs"), base)
 
 
 def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:

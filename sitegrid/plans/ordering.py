@@ -62,12 +62,21 @@ def _number_rows_by_range(df, key_cols, order_cols, out_col, num_partitions, max
     offsets = per_range.select(
         "_range", *key_cols, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = ranged.join(broadcast_if_small(offsets, max_broadcast_rows), ["_range", *key_cols])
+    numbered = _join_offsets(ranged, offsets, key_cols, max_broadcast_rows)
     return numbered.withColumn(
         out_col, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("int")
     ).drop("_rid", "_range", "_first", "_offset")
 
 
+def _join_offsets(rows: DataFrame, offsets: DataFrame, key_cols: Sequence[str], max_broadcast_rows: int) -> DataFrame:
+    """Attach each range's offset for its keys; NULL keys are keys like any other."""
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in ["_range", *key_cols]})
+    same = rows["_range"] == offsets["_of__range"]
+    for key in key_cols:
+        same = same & rows[key].eqNullSafe(offsets[f"_of_{key}"])
+    return rows.join(broadcast_if_small(offsets, max_broadcast_rows), same).drop("_of__range", *[f"_of_{c}" for c in key_cols])
+
+
 def running_sum(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -102,7 +111,7 @@ def running_sum(
     before = Window.partitionBy(*key_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *key_cols, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(broadcast_if_small(offsets, max_broadcast_rows), ["_range", *key_cols])
+        _join_offsets(local, offsets, key_cols, max_broadcast_rows)
         .withColumn(out_col, F.col("_local") + F.col("_offset"))
         .drop("_range", "_local", "_offset")
     )

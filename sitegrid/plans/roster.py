@@ -31,7 +31,7 @@ from ..layout import DEFAULT_LAYOUT, PageLayout
 from ..operators.captures import latest_per_url
 from ..operators.elements import grid_rows_column, match_html, options_column
 from ..sources.sites import accepted_sites, site_endpoints
-from .sizing import DEFAULT_BROADCAST_ROWS, DEFAULT_ID_BROADCAST_ROWS, has_at_most, spread_for_parse
+from .sizing import DEFAULT_BROADCAST_ROWS, DEFAULT_ID_BROADCAST_ROWS, broadcast_if_small, spread_for_parse
 
 PAGE_COLUMNS = ["capture_id", "captured_at", "login", "html_null", "parse_error", "gate"]
 
@@ -114,31 +114,27 @@ def restrict_to_sites(
     captures: DataFrame, sites: DataFrame, layout: PageLayout = DEFAULT_LAYOUT,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Keep the captures of the given sites before parsing, when the site list is proven small.
+    """Keep the captures of the given sites before parsing.
 
-    A broadcast semi-join runs in the scan's own tasks, so no page source is shuffled. With
-    a larger site list the captures pass unchanged and the later joins drop other sites.
+    A site list that is proven small is broadcast, so no page source is shuffled; a larger one
+    is joined by shuffling, which costs far less than parsing other sites' pages.
     """
-    if not has_at_most(sites, max_broadcast_rows):
-        return captures
-    site_keys = F.broadcast(sites.select(F.col("site_url").alias("_site")))
+    site_keys = broadcast_if_small(sites.select(F.col("site_url").alias("_site")), max_broadcast_rows)
     return captures.join(site_keys, site_of_page(F.col("url"), layout.listing_path, layout.detail_path) == F.col("_site"), "left_semi")
 
 
 def keep_latest_captures(captures: DataFrame, max_broadcast_rows: int = DEFAULT_ID_BROADCAST_ROWS) -> DataFrame:
-    """Drop superseded captures before parsing, when the list of latest ids is proven small.
+    """Drop superseded captures before parsing.
 
     The latest capture id per URL comes from the two narrow columns only. If that list has
     at most ``max_broadcast_rows`` ids it is broadcast and semi-joined in the scan's tasks,
     so a URL captured thousands of times is parsed once and no page source is shuffled.
-    Otherwise every capture goes on to the parse and ``max_by`` picks the latest after it.
+    A longer list is joined by shuffling captures once on their unskewed ids, so only current
+    pages are parsed at any size.
     """
     latest_ids = captures.groupBy("url").agg(F.max("capture_id").alias("capture_id")).select("capture_id")
     latest_ids = latest_ids.persist(StorageLevel.MEMORY_AND_DISK)  # counted, then broadcast: one pass
-    if not has_at_most(latest_ids, max_broadcast_rows):
-        latest_ids.unpersist()
-        return captures
-    return captures.join(F.broadcast(latest_ids), "capture_id", "left_semi")
+    return captures.join(broadcast_if_small(latest_ids, max_broadcast_rows), "capture_id", "left_semi")
 
 
 @dataclass

@@ -33,3 +33,13 @@ def test_running_sum_matches_window(spark):
     for window_rows in (0, 10_000):
         got = running_sum(df.repartition(5), ["k"], ["v", "id"], "x", "s", num_partitions=6, max_window_rows=window_rows)
         assert {(r.k, r.id): r.s for r in got.collect()} == want
+
+
+def test_null_keys_are_numbered_by_ranges_as_by_window(spark):
+    rows = [(None, i) for i in range(5)] + [("a", i) for i in range(4)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(3)
+    for limit in (0, 100):
+        numbered = number_rows(df, ["k"], ["v"], max_window_rows=limit).collect()
+        assert sorted((r["k"] or "", r["v"], r["row_no"]) for r in numbered) == sorted((k or "", v, v + 1) for k, v in rows)
+        summed = running_sum(df, ["k"], ["v"], "v", "total", max_window_rows=limit).collect()
+        assert sorted((r["k"] or "", r["v"], r["total"]) for r in summed) == sorted((k or "", v, v * (v + 1) // 2) for k, v in rows)
