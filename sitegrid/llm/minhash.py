@@ -163,9 +163,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that repeat both id and text count as one document.
     """
-    kept = near_duplicates(docs, id_col, text_col, **options).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash")
-    ).distinct()
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    same = hashed[id_col].eqNullSafe(kept["_kept_id"]) & (hashed["_text_hash"] == kept["_kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    row_key = lambda id_value, text_hash: F.xxhash64(id_value, text_hash)
+    kept = near_duplicates(docs, id_col, text_col, **options).where("kept")
+    kept = kept.select(row_key(F.col("doc_id"), F.col("text_hash")).alias("_row"), F.col("text_hash").alias("_text_hash")).distinct()
+    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col)).withColumn("_row", row_key(F.col(id_col), F.col("_text_hash")))
+    # Both steps use the same two keys, so texts are shuffled once.
+    keys = ["_row", "_text_hash"]
+    return hashed.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
