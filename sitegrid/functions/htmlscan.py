@@ -5,15 +5,15 @@ This is the small per-page helper behind the Arrow-batched matching UDF in
 a time, returns the matching elements with their attributes and text nodes. All
 trimming, filtering and projection happen afterwards in Spark.
 
-Tokens are read the way the standard library's ``html.parser`` reads them (same tag and
-attribute patterns, raw text inside ``script`` and ``style`` up to their end tag, and
-the same fallbacks for a construct cut off by the end of the input), but in one loop
-without position bookkeeping, which makes it several times faster.
+Ordinary tags, comments and text are read in one quick loop. A page with any other construct
+(cut-off tags, stray angle brackets, marked sections and the like) is read by the standard
+library's ``html.parser`` instead; both feed the same matcher.
 
 Rules, chosen to read a browser-serialised page or raw HTML alike:
 
 * tag and attribute names ignore case (they are lower-cased); values do not;
-* entities are decoded in text and attribute values; a valueless attribute is "";
+* entities are decoded in text and attribute values; in a value, a name without ``;`` is no
+  entity before ``=`` or within a longer word, so query strings stay; a valueless attribute is "";
   of two attributes with one name the first wins;
 * comments and the content of ``script``, ``style`` and ``template`` hold no text and
   no elements;
@@ -29,6 +29,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
+from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
     ("area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "meta", "param",
@@ -218,57 +220,97 @@ class _Matcher:
         return self.results
 
 
-# Token patterns (those of the standard library's tolerant HTML tokenizer).
-_TAG_NAME = re.compile(r"([a-zA-Z][^\t\n\r\f />\x00]*)(?:\s|/(?!>))*")
-_ATTR = re.compile(
-    r"((?<=['\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*"
-    r"('[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*"
+# What the quick loop reads: a tag with well-formed attributes, an end tag, a comment without
+# inner dashes, or a document type.
+_TOKEN = re.compile(
+    r"""<(?:
+        (?P<open>[a-z][a-z0-9]*) (?P<attrs>(?:\s+[a-z_:][-\w:.]*(?:="[^"]*"|='[^']*'|=[-\w.:\#%]+(?=[\s>]))?)*) \s* (?P<slash>/?)>
+        | /(?P<close>[a-z][a-z0-9]*)>
+        | !--(?P<comment>(?!-?>)(?:[^-]|-(?!-))*)-->
+        | !doctype\b[^<>\[\]]*>
+    )""",
+    re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_START_TAG_END = re.compile(
-    r"""
-  <[a-zA-Z][^\t\n\r\f />\x00]*
-  (?:[\s/]*
-    (?:(?<=['"\s/])[^\s/>][^\s/=>]*
-      (?:\s*=+\s*
-        (?:'[^']*'
-          |"[^"]*"
-          |(?!['"])[^>\s]*
-         )
-        \s*
-       )?(?:\s|/(?!>))*
-     )*
-   )?
-  \s*
-""",
-    re.VERBOSE,
-)
-_END_TAG = re.compile(r"</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>")
-_COMMENT_CLOSE = re.compile(r"--\s*>")
-_MARKED_CLOSE = re.compile(r"]\s*]\s*>")
-_RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in RAW_TEXT_TAGS}
-_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
-# Fast path for ordinary start tags: alphanumeric name, quoted or bare-name attributes
-# separated by whitespace. Anything else takes the tolerant path above.
-_PLAIN_TAG = re.compile(
-    r"""<(?:([a-zA-Z][a-zA-Z0-9]*)((?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*(?:="[^"]*"|='[^']*')?)*)\s*(/?)>"""
-    r"""|/([a-zA-Z][a-zA-Z0-9]*)>)"""
-)
-_SIMPLE_ATTR = re.compile(r"""\s+([a-zA-Z_:][-a-zA-Z0-9_:.]*)(="([^"]*)"|='([^']*)')?""")
+_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:=("[^"]*"|'[^']*'|\S+))?""")
+_RAW_END = {tag: re.compile(rf"</{tag}(>)?", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+_ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*)(;?))")
+
+
+def decode_attribute(value: str) -> str:
+    """Decode entities in an attribute value; ``&section=2`` and ``&copyright`` stay as they are."""
+
+    def decode(found: re.Match) -> str:
+        name, end = found.groups()
+        if name is None:
+            return unescape(found[0])
+        follows_equals = value[found.end() : found.end() + 1] == "="
+        known = name + ";" in html5 if end else name in html5 and not follows_equals
+        return unescape(found[0]) if known else found[0]
+
+    return _ENTITY.sub(decode, value) if "&" in value else value
 
 
-def _start_tag_end(doc: str, i: int) -> int:
-    """End of a complete start tag at ``i``, or -1 when it is cut off or malformed."""
-    j = _START_TAG_END.match(doc, i).end()
-    nxt = doc[j : j + 1]
-    if nxt == ">":
-        return j + 1
-    if nxt == "/":
-        if doc.startswith("/>", j):
-            return j + 2
-        return -1
-    if nxt == "" or nxt in _LETTERS or nxt in "=/":
-        return -1
-    return j if j > i else i + 1
+class _LibraryParser(HTMLParser):
+    """Hands the tokens of the standard library's parser to a matcher."""
+
+    def __init__(self, matcher: _Matcher):
+        super().__init__(convert_charrefs=True)
+        self.handle_data = matcher.handle_data
+        self.handle_endtag = matcher.handle_endtag
+        self.handle_comment = self.handle_decl = self.handle_pi = self.unknown_decl = matcher.handle_comment
+        self.matcher = matcher
+
+    def _decoded(self, attrs: list) -> list:
+        """Attributes with values decoded by this module's rule, from the tag as written."""
+        written = self.get_starttag_text() or ""
+        if "&" not in written:
+            return attrs
+        values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(written)) if value[:1] in ("'", '"')}
+        return [(name, decode_attribute(values[name][1:-1]) if name in values else value) for name, value in attrs]
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.matcher.handle_starttag(tag, self._decoded(attrs))
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.matcher.handle_startendtag(tag, self._decoded(attrs))
+
+
+def _scan_plain(page: str, matcher: _Matcher) -> bool:
+    """Read a page of ordinary constructs only; False as soon as there is any other."""
+    at = 0
+    while True:
+        tag_at = page.find("<", at)
+        text = page[at:] if tag_at < 0 else page[at:tag_at]
+        if text:
+            matcher.handle_data(unescape(text) if "&" in text else text)
+        if tag_at < 0:
+            return True
+        token = _TOKEN.match(page, tag_at)
+        if token is None:
+            return False
+        at = token.end()
+        name = token["open"]
+        if name is None:
+            if token["close"]:
+                matcher.handle_endtag(token["close"].lower())
+            else:
+                matcher.handle_comment("")
+            continue
+        tag, attrs = name.lower(), []
+        if token["attrs"]:
+            for key, value in _ATTRIBUTE.findall(token["attrs"]):
+                bare = value[1:-1] if value[:1] in ("'", '"') else value
+                attrs.append((key.lower(), decode_attribute(bare)))
+        if token["slash"]:
+            matcher.handle_startendtag(tag, attrs)
+            continue
+        matcher.handle_starttag(tag, attrs)
+        if tag in RAW_TEXT_TAGS:
+            end = _RAW_END[tag].search(page, at)
+            if end is None or not end[1]:
+                return False
+            matcher.handle_endtag(tag)
+            at = end.end()
 
 
 def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
@@ -277,133 +319,10 @@ def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
     A result is a bool for an ``exists_only`` selector, else a list of
     ``{"attrs": dict, "texts": list[str], "children": list | None}`` in document order.
     """
-    m = _Matcher(selectors)
-    doc, n, i = html, len(html), 0
-    find = html.find
-    on_data, on_start, on_end = m.handle_data, m.handle_starttag, m.handle_endtag
-    plain_tag = _PLAIN_TAG.match
-    while i < n:
-        j = find("<", i)
-        if j < 0:
-            j = n
-        if i < j:
-            text = doc[i:j]
-            on_data(unescape(text) if "&" in text else text)
-        if j >= n:
-            break
-        i = j
-        k = -1
-        plain = plain_tag(doc, i)
-        if plain is not None:
-            name, attr_text, closing, end_name = plain.groups()
-            if end_name is not None:
-                on_end(end_name.lower())
-                i = plain.end()
-                continue
-            tag = name.lower()
-            attrs = []
-            if attr_text:
-                for a_name, assigned, dq, sq in _SIMPLE_ATTR.findall(attr_text):
-                    value = (dq if assigned[1] == '"' else sq) if assigned else None
-                    if value and "&" in value:
-                        value = unescape(value)
-                    attrs.append((a_name.lower(), value))
-            k = plain.end()
-            if closing:
-                m.handle_startendtag(tag, attrs)
-            else:
-                on_start(tag, attrs)
-                if tag in RAW_TEXT_TAGS:
-                    close = _RAW_END[tag].search(doc, k)
-                    if close is None:
-                        return m.finish()  # raw text runs to the end of the input
-                    m.handle_endtag(tag)
-                    k = close.end()
-            i = k
-            continue
-        nxt = doc[i + 1 : i + 2]
-        if nxt in _LETTERS and nxt:
-            endpos = _start_tag_end(doc, i)
-            if endpos >= 0:
-                name = _TAG_NAME.match(doc, i + 1)
-                tag = name.group(1).lower()
-                attrs = []
-                p = name.end()
-                while p < endpos:
-                    a = _ATTR.match(doc, p)
-                    if not a:
-                        break
-                    attr_name, rest, value = a.group(1, 2, 3)
-                    if not rest:
-                        value = None
-                    elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
-                        value = value[1:-1]
-                    if value:
-                        value = unescape(value)
-                    attrs.append((attr_name.lower(), value))
-                    p = a.end()
-                tail = doc[p:endpos].strip()
-                if tail not in (">", "/>"):
-                    m.handle_data(doc[i:endpos])
-                    k = endpos
-                elif tail.endswith("/>"):
-                    m.handle_startendtag(tag, attrs)
-                    k = endpos
-                else:
-                    m.handle_starttag(tag, attrs)
-                    k = endpos
-                    if tag in RAW_TEXT_TAGS:
-                        close = _RAW_END[tag].search(doc, endpos)
-                        if close is None:
-                            return m.finish()  # raw text runs to the end of the input
-                        m.handle_endtag(tag)
-                        k = close.end()
-        elif nxt == "/":
-            gt = find(">", i + 1)
-            if gt >= 0:
-                end = _END_TAG.match(doc, i)
-                if end:
-                    m.handle_endtag(end.group(1).lower())
-                    k = gt + 1
-                else:
-                    name = _TAG_NAME.match(doc, i + 2)
-                    if name:
-                        m.handle_endtag(name.group(1).lower())
-                        k = find(">", name.end()) + 1
-                    elif doc.startswith("</>", i):
-                        k = i + 3
-                    else:
-                        m.handle_comment(doc[i + 2 : gt])
-                        k = gt + 1
-        elif doc.startswith("<!--", i):
-            close = _COMMENT_CLOSE.search(doc, i + 4)
-            if close:
-                m.handle_comment(doc[i + 4 : close.start()])
-                k = close.end()
-        elif nxt == "?" or nxt == "!":
-            if doc.startswith("<![", i):
-                close = _MARKED_CLOSE.search(doc, i + 3)
-                k = close.end() if close else -1
-            else:
-                gt = find(">", i + 2)
-                k = gt + 1 if gt >= 0 else -1
-            if k >= 0:
-                m.handle_comment("")
-        elif i + 1 < n:
-            m.handle_data("<")
-            k = i + 1
-        else:
-            m.handle_data("<")
-            break
-        if k < 0:
-            # a construct cut off by the end of the input reads as text up to the next '>'
-            k = find(">", i + 1)
-            if k < 0:
-                k = find("<", i + 1)
-                if k < 0:
-                    k = i + 1
-            else:
-                k += 1
-            m.handle_data(unescape(doc[i:k]))
-        i = k
-    return m.finish()
+    matcher = _Matcher(selectors)
+    if not _scan_plain(html, matcher):
+        matcher = _Matcher(selectors)
+        parser = _LibraryParser(matcher)
+        parser.feed(html)
+        parser.close()
+    return matcher.finish()

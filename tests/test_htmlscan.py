@@ -70,3 +70,10 @@ def test_sibling_close_does_not_cross_a_nested_list():
 
 def test_gate_accepts_any_tag():
     assert scan_page('<div id="GridDataRow"></div>', (GATE,)) == [True]
+
+
+def test_query_strings_in_attributes_are_not_entities():
+    for odd in ("", "<broken"):  # read by the quick loop, and by the standard library's parser
+        page = '<a href="/p?x=1&section=2&copy=3&amp;y=&lt;&copyright&copy">t</a>' + odd
+        (found,) = scan_page(page, (Selector("a", "a", None),))
+        assert found[0]["attrs"]["href"] == "/p?x=1&section=2&copy=3&y=<&copyright©"
