@@ -23,13 +23,15 @@ from .plans import events as ev
 from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
-from .plans import roles
+from .plans import retries, roles
 from .plans.roster import Roster, build_roster, roster_tables, roster_union_of
 from .sinks import tables as sink_tables
 from .sinks import workbooks
 from .sources import sites as site_src
 from .sources import tables
+from .streaming import streams
 from .streaming.incremental import refresh_roster
+from .streaming.roster_store import RosterStore
 from .plans.sizing import work_folder
 
 AS_OF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
@@ -86,7 +88,7 @@ def parse_capture_urls(spark: SparkSession, folder: str) -> DataFrame:
 def capture_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean captures and quarantined captures (with their issue) apart; report each capture."""
     caps = tables.captures(spark, folder)
-    clean, quarantined = cap_ops.split_by_quality(caps)
+    clean, quarantined = cap_ops.split_by_quality(cap_ops.dedupe_captures(caps))
     sink_tables.publish_tables(
         {"clean": clean, "quarantined": quarantined}, work_folder(spark, "capture_quality"), f"run-{uuid.uuid4().hex[:12]}"
     )
@@ -145,9 +147,9 @@ def project_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest_pages_of_kind(spark: SparkSession, folder: str, listing: bool) -> DataFrame:
-    latest = cap_ops.latest_captures(tables.captures(spark, folder))
     url = F.col("url")
-    return latest.filter(url.endswith(LISTING_PATH) if listing else url.contains(DETAIL_MARKER))
+    pages = tables.captures(spark, folder).filter(url.endswith(LISTING_PATH) if listing else url.contains(DETAIL_MARKER))
+    return cap_ops.latest_captures(pages)
 
 
 def text_compact_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,8 +267,7 @@ def user_group_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_category_access(spark: SparkSession, folder: str) -> DataFrame:
-    r = _roster(spark, folder)
-    return rep.user_category_access(r.users, r.categories)
+    return rep.user_category_access(_roster(spark, folder))
 
 
 def category_group_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,8 +311,8 @@ def approx_group_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    caps = tables.captures(spark, folder)
-    return hist.capture_freshness(_roster(spark, folder, caps), caps)
+    sites = site_src.accepted_sites(tables.site_inputs(spark, folder))
+    return hist.capture_freshness(sites, tables.captures(spark, folder))
 
 
 def orphan_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,6 +363,10 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     return ev.late_event_report(tables.capture_events(spark, folder))
 
 
+def capture_retry_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    return retries.capture_retry_effectiveness(tables.captures(spark, folder))
+
+
 def login_redirect_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return ev.login_redirect_rate_hourly(tables.capture_events(spark, folder))
 
@@ -372,25 +377,57 @@ def event_capture_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- incremental -----------------------------------------------------------------------------
-def incremental_roster_refresh(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
-    """Refresh a fresh persistent roster in ``runs`` cut-offs over stored_at, then once more.
-
-    Cut-offs are quantiles of stored_at; the last is the newest stored_at, and the final
-    repeated run with the same cut-off must change nothing. Returns the roster after the runs.
+def incremental_roster_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, cutoff: _dt.datetime | None = None
+) -> DataFrame:
+    """Bring the roster kept under ``root`` up to the captures stored by ``cutoff``, and return it.
+
+    Call it again with the same ``root`` to read only what was stored since. Without a ``root`` a
+    new roster is started under the shared checkpoint folder; without a ``cutoff`` everything
+    stored so far counts.
     """
     caps = tables.captures(spark, folder)
-    probs = [i / runs for i in range(1, runs)]
-    stored = caps.select(F.unix_micros("stored_at").alias("t"))
-    cuts = [int(v) for v in stored.approxQuantile("t", probs, 0.001)] + [stored.agg(F.max("t")).first()[0]]
-    root = work_folder(spark, f"roster-refresh-{uuid.uuid4().hex[:12]}")
-    inputs = tables.site_inputs(spark, folder)
-    store = None
-    for micros in cuts + cuts[-1:]:
-        cutoff = _dt.datetime.fromtimestamp(micros / 1_000_000, tz=_dt.timezone.utc)
-        store = refresh_roster(spark, inputs, caps, root, cutoff)
+    if cutoff is None:
+        newest = caps.agg(F.max(F.unix_micros("stored_at"))).first()[0]
+        cutoff = _dt.datetime.fromtimestamp((newest or 0) / 1_000_000, tz=_dt.timezone.utc)
+    return refresh_roster(spark, tables.site_inputs(spark, folder), caps, root or _run_folder(spark, "roster"), cutoff).roster()
+
+
+# -- streams ---------------------------------------------------------------------------------
+# Each job takes up all files that are there, stops, and returns what its output then holds.
+def extract_all_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole roster, folded together from the stream of captures."""
+    out = _run_folder(spark, "roster-stream")
+    store = RosterStore(spark, f"{out}/store", tables.site_inputs(spark, folder))
+    arriving = tables.stream_table(spark, folder, "captures", tables.CAPTURES_DDL)
+    streams.roster_stream(arriving, store, f"{out}/progress").awaitTermination()
     return store.roster()
 
 
+def latest_capture_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest capture of every URL, from the stream of captures."""
+    out = _run_folder(spark, "latest-stream")
+    arriving = tables.stream_table(spark, folder, "captures", tables.CAPTURES_DDL)
+    streams.latest_per_url(arriving, f"{out}/urls", f"{out}/progress").awaitTermination()
+    return streams.newest_rows(spark, f"{out}/urls", ["url"])
+
+
+def dedupe_capture_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The fetch log without redelivered events, from its stream."""
+    out = _run_folder(spark, "events-stream")
+    arriving = tables.stream_table(spark, folder, "capture_events", tables.EVENTS_DDL)
+    streams.dedupe_events(arriving, f"{out}/events", f"{out}/progress").awaitTermination()
+    return spark.read.schema(tables.EVENTS_DDL).parquet(f"{out}/events")
+
+
+def fetch_outcomes_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly event counts by type, from the stream of the fetch log, open windows included."""
+    out = _run_folder(spark, "outcomes-stream")
+    arriving = tables.stream_table(spark, folder, "capture_events", tables.EVENTS_DDL)
+    streams.fetch_outcomes(arriving, f"{out}/windows", f"{out}/progress").awaitTermination()
+    return streams.read_outcomes(spark, f"{out}/windows").drop("closed")
+
+
 # -- sinks -------------------------------------------------------------------------------------
 def _run_folder(spark: SparkSession, name: str) -> str:
     return work_folder(spark, f"{name}-{uuid.uuid4().hex[:12]}")
@@ -452,5 +489,4 @@ def stale_memberships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_access_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    r = _roster(spark, folder)
-    return rep.site_access_matrix(r.users, r.categories)
+    return rep.site_access_matrix(_roster(spark, folder))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.urls import is_login_page, page_kind, requested_group_uid, site_of_page, validate_site_url
 from ..layout import DEFAULT_LAYOUT, PageLayout
-from ..plans.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
+from ..plans.sizing import DEFAULT_BROADCAST_ROWS, DEFAULT_ID_BROADCAST_ROWS, broadcast_if_small, has_at_most
 
 CHOSEN_COLUMNS = ("capture_id", "final_url", "status_code", "html", "captured_at")
 
@@ -22,18 +23,17 @@ def latest_per_url(df: DataFrame, payload: list[str], key: str = "url", order: s
     return df.groupBy(key).agg(chosen).select(key, "chosen.*")
 
 
-def count_captures(captures: DataFrame, key: str = "url") -> DataFrame:
-    """Distinct capture ids per URL (repeated identical rows count once)."""
-    return captures.groupBy(key).agg(F.count_distinct("capture_id").alias("n_captures"))
-
-
 def latest_captures(captures: DataFrame, with_html: bool = True) -> DataFrame:
-    """One row per distinct URL with its latest capture (highest capture_id) and ``n_captures``."""
+    """One row per distinct URL with its latest capture (highest capture_id) and ``n_captures``.
+
+    The latest ids come from two narrow columns, so page source of superseded captures is
+    neither sorted nor moved. Repeated identical rows count once.
+    """
     cols = [c for c in CHOSEN_COLUMNS if with_html or c != "html"]
-    latest = latest_per_url(captures.select("url", *cols), cols)
-    return latest.join(count_captures(captures.select("url", "capture_id")), "url").select(
-        "url", *cols, "n_captures"
-    )
+    ids = captures.groupBy("url").agg(F.max("capture_id").alias("capture_id"), F.count_distinct("capture_id").alias("n_captures"))
+    ids = ids.drop("url").persist(StorageLevel.MEMORY_AND_DISK)  # counted, then joined: one pass
+    current = captures.select("url", *cols).join(broadcast_if_small(ids, DEFAULT_ID_BROADCAST_ROWS), "capture_id")
+    return latest_per_url(current, [*cols, "n_captures"])
 
 
 def dedupe_captures(captures: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

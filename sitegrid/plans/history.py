@@ -152,7 +152,7 @@ def membership_history(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT)
 DEFAULT_NOW = _dt.datetime(2026, 6, 29, tzinfo=_dt.timezone.utc)
 
 
-def capture_freshness(roster: Roster, captures: DataFrame, now: _dt.datetime = DEFAULT_NOW,
+def capture_freshness(sites: DataFrame, captures: DataFrame, now: _dt.datetime = DEFAULT_NOW,
                       layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """How old each accepted site's newest listing and detail captures are; stale after 30 days."""
     url = F.col("url")
@@ -167,7 +167,7 @@ def capture_freshness(roster: Roster, captures: DataFrame, now: _dt.datetime = D
     now_us = int(now.timestamp() * 1_000_000)
     age = F.floor((F.lit(now_us) - F.unix_micros("last_listing_at")) / 86_400_000_000).cast("int")
     return (
-        roster.sites.select("site_url")
+        sites.select("site_url")
         .join(per_site, "site_url", "left")
         .withColumn("listing_age_days", age)
         .withColumn("stale", F.col("listing_age_days").isNull() | (F.col("listing_age_days") > 30))
@@ -181,7 +181,7 @@ def orphan_detail_pages(roster: Roster, captures: DataFrame, layout: PageLayout
     )
     per_url = detail.groupBy("url", "site_url").agg(F.max("captured_at").alias("last_captured_at"))
     listed_sites = roster.listings.filter(F.col("reason").isNull()).select("site_url", "detail_prefix")
-    expected = roster.details.select("url")
+    expected = roster.expected.select("url")
     return (
         per_url.join(listed_sites, "site_url")
         .join(expected, "url", "left_anti")
@@ -196,7 +196,7 @@ def orphan_detail_pages(roster: Roster, captures: DataFrame, layout: PageLayout
 def detail_urls(roster: Roster, captures: DataFrame) -> DataFrame:
     """One detail URL per group row, and whether any capture has exactly that URL."""
     captured = captures.select("url").distinct().withColumn("captured", F.lit(True))
-    return roster.details.select("site_url", "group_pos", "group_uid", "url").join(captured, "url", "left").select(
+    return roster.expected.join(captured, "url", "left").select(
         "site_url", "group_pos", "group_uid", "url", F.coalesce("captured", F.lit(False)).alias("captured")
     )
 

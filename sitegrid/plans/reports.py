@@ -7,7 +7,7 @@ or user holding a large share of the rows is pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..layout import WS
@@ -23,33 +23,24 @@ def sorted_distinct(col: str):
 # -- per group -------------------------------------------------------------------------
 def group_member_counts(roster: Roster) -> DataFrame:
     """Per group row: user rows, distinct users, distinct categories, and detail page state."""
-    users = roster.users.groupBy("site_url", "group_pos").agg(
-        F.count(F.lit(1)).alias("n_user_rows"), F.count_distinct("user_uid").alias("n_users")
-    )
-    cats = roster.categories.groupBy("site_url", "group_pos").agg(F.count_distinct("category_uid").alias("n_categories"))
-    status = roster.details.select(
-        "site_url", "group_pos", F.coalesce(F.col("reason"), F.lit("ready")).alias("detail_status")
-    )
-    zero = F.lit(0).cast("bigint")
-    return (
-        roster.groups.select("site_url", "group_pos", "group_uid", "group_name")
-        .join(users, ["site_url", "group_pos"], "left")
-        .join(cats, ["site_url", "group_pos"], "left")
-        .join(status, ["site_url", "group_pos"], "left")
-        .select(
-            "site_url", "group_pos", "group_uid", "group_name",
-            F.coalesce("n_user_rows", zero).alias("n_user_rows"),
-            F.coalesce("n_users", zero).alias("n_users"),
-            F.coalesce("n_categories", zero).alias("n_categories"),
-            "detail_status",
-        )
+    return roster.details.select(
+        "site_url", "group_pos", "group_uid", "group_name",
+        _n_listed(F.col("users")).alias("n_user_rows"),
+        _n_listed(F.array_distinct("users.uid")).alias("n_users"),
+        _n_listed(F.array_distinct("categories.uid")).alias("n_categories"),
+        F.coalesce(F.col("reason"), F.lit("ready")).alias("detail_status"),
     )
 
 
+def _n_listed(options: Column) -> Column:
+    """Entries of a list on a group's page; 0 when the page could not be read."""
+    return F.when(F.col("reason").isNull(), F.coalesce(F.array_size(options), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+
+
 def empty_groups(roster: Roster) -> DataFrame:
     """Groups whose detail page was read but lists no members."""
-    ready = roster.details.filter(F.col("reason").isNull()).select("site_url", "group_pos", "group_uid", "group_name")
-    return ready.join(roster.users.select("site_url", "group_pos"), ["site_url", "group_pos"], "left_anti")
+    empty = roster.details.filter(F.col("reason").isNull() & (_n_listed(F.col("users")) == 0))
+    return empty.select("site_url", "group_pos", "group_uid", "group_name")
 
 
 def duplicate_group_uids(groups: DataFrame) -> DataFrame:
@@ -106,34 +97,37 @@ def category_group_counts(categories: DataFrame) -> DataFrame:
     )
 
 
-def user_category_access(users: DataFrame, categories: DataFrame) -> DataFrame:
+def _members_with_categories(roster: Roster) -> DataFrame:
+    """Each distinct member of a group row, with the group's distinct categories as a list."""
+    ready = roster.details.filter(F.col("reason").isNull())
+    return ready.select(
+        "site_url", "group_uid", F.array_distinct("categories.uid").alias("category_uids"),
+        F.explode(F.array_distinct("users.uid")).alias("user_uid"),
+    )
+
+
+def user_category_access(roster: Roster) -> DataFrame:
     """Which categories each user reaches, and through which groups.
 
-    Both sides are first reduced to distinct (group row, uid), so a member or category
-    repeated on a page does not multiply the join.
+    A group's page lists both its members and its categories, so they are paired on their
+    own row, without a join.
     """
-    u = users.select("site_url", "group_pos", "group_uid", "user_uid").distinct()
-    c = categories.select("site_url", "group_pos", "category_uid").distinct()
     return (
-        u.join(c, ["site_url", "group_pos"])
+        _members_with_categories(roster)
+        .select("site_url", "group_uid", "user_uid", F.explode("category_uids").alias("category_uid"))
         .groupBy("site_url", "user_uid", "category_uid")
         .agg(F.count_distinct("group_uid").alias("n_groups"), sorted_distinct("group_uid").alias("via_groups"))
     )
 
 
-def site_access_matrix(users: DataFrame, categories: DataFrame) -> DataFrame:
+def site_access_matrix(roster: Roster) -> DataFrame:
     """Per site user: every category reachable through any of the user's groups, sorted.
 
     Users in groups without categories get an empty list; '' uids are kept as in Users.
     """
-    reach = user_category_access(users, categories).select("site_url", "user_uid", "category_uid")
-    members = users.select("site_url", "user_uid").distinct()
+    reach = _members_with_categories(roster).select("site_url", "user_uid", F.explode_outer("category_uids").alias("category_uid"))
     per_user = reach.groupBy("site_url", "user_uid").agg(sorted_distinct("category_uid").alias("categories"))
-    return members.join(per_user, ["site_url", "user_uid"], "left").select(
-        "site_url", "user_uid",
-        F.coalesce(F.size("categories"), F.lit(0)).cast("bigint").alias("n_categories"),
-        F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"),
-    )
+    return per_user.select("site_url", "user_uid", F.size("categories").cast("bigint").alias("n_categories"), "categories")
 
 
 def ad_group_links(groups: DataFrame) -> DataFrame:

@@ -144,6 +144,7 @@ class Roster:
     sites: DataFrame
     listings: DataFrame
     groups: DataFrame
+    expected: DataFrame  # the address of each group's page, whether captured or not
     details: DataFrame
     users: DataFrame
     categories: DataFrame
@@ -226,6 +227,7 @@ def assemble_roster(
         sites=sites,
         listings=listings,
         groups=groups.drop("url"),
+        expected=groups.select("site_url", "group_pos", "group_uid", "url"),
         details=details,
         users=users,
         categories=categories,

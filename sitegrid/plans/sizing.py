@@ -14,8 +14,8 @@ DEFAULT_ID_BROADCAST_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows. Rows are counted in their tasks, none is moved."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

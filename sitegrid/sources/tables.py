@@ -33,6 +33,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, ddl: str, files_per_batch: int = 1000) -> DataFrame:
+    """``{folder}/{name}.parquet`` as a stream that takes up new files as they arrive."""
+    # braces make the path a pattern, which fits a single file as well as a folder of files
+    path = f"{folder.rstrip('/')}/{{{name}}}.parquet"
+    return spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
 def captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "captures").select(*CAPTURE_COLUMNS)
 

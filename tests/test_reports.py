@@ -35,7 +35,7 @@ CASES = {
     "duplicate_memberships": (lambda r: rep.duplicate_memberships(r.users), rep.DUPLICATE_MEMBERSHIPS_SQL),
     "user_group_counts": (lambda r: rep.user_group_counts(r.users), rep.USER_GROUP_COUNTS_SQL),
     "category_group_counts": (lambda r: rep.category_group_counts(r.categories), rep.CATEGORY_GROUP_COUNTS_SQL),
-    "user_category_access": (lambda r: rep.user_category_access(r.users, r.categories), rep.USER_CATEGORY_ACCESS_SQL),
+    "user_category_access": (lambda r: rep.user_category_access(r), rep.USER_CATEGORY_ACCESS_SQL),
     "ad_group_links": (lambda r: rep.ad_group_links(r.groups), rep.AD_GROUP_LINKS_SQL),
     "cross_site_users": (lambda r: rep.cross_site_users(r.users), rep.CROSS_SITE_USERS_SQL),
     "top_users_by_groups": (lambda r: rep.top_users_by_groups(r.users), rep.TOP_USERS_BY_GROUPS_SQL),
@@ -46,7 +46,7 @@ CASES = {
     "group_name_collisions": (lambda r: rep.group_name_collisions(r.groups), rep.GROUP_NAME_COLLISIONS_SQL),
     "attach_parent": (lambda r: rep.attach_parent(r), rep.ATTACH_PARENT_SQL),
     "site_roster_summary": (lambda r: rep.site_roster_summary(r), rep.SITE_ROSTER_SUMMARY_SQL),
-    "site_access_matrix": (lambda r: rep.site_access_matrix(r.users, r.categories), rep.SITE_ACCESS_MATRIX_SQL),
+    "site_access_matrix": (lambda r: rep.site_access_matrix(r), rep.SITE_ACCESS_MATRIX_SQL),
 }
 
 
