@@ -19,11 +19,12 @@ from .functions.urls import validate_site_url as validate_site_url_col
 from .layout import DETAIL_MARKER, LISTING_PATH, OUTPUT_NAME, ROW_ID, USERS_ID
 from .operators import captures as cap_ops
 from .operators import elements as el
+from .plans import dropped
 from .plans import events as ev
 from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
-from .plans import retries, roles
+from .plans import replays, retries, reviews, roles, thinning
 from .plans.roster import Roster, build_roster, roster_tables, roster_union_of
 from .sinks import tables as sink_tables
 from .sinks import workbooks
@@ -35,6 +36,7 @@ from .streaming.roster_store import RosterStore
 from .plans.sizing import work_folder
 
 AS_OF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
+REVIEWED_AT = _dt.datetime(2026, 6, 29, tzinfo=_dt.timezone.utc)
 
 
 def _roster(spark: SparkSession, folder: str, captures: DataFrame | None = None) -> Roster:
@@ -320,6 +322,24 @@ def orphan_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
     return hist.orphan_detail_pages(_roster(spark, folder, caps), caps)
 
 
+def dropped_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups, users and categories that extraction leaves out of pages that it could read."""
+    caps = tables.captures(spark, folder)
+    return dropped.dropped_records(_roster(spark, folder, caps), caps)
+
+
+def stale_directory_syncs(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups fed from a directory group whose synchronisation has stopped."""
+    return reviews.stale_directory_syncs(_roster(spark, folder))
+
+
+def access_review_diff(
+    spark: SparkSession, folder: str, start: _dt.datetime = AS_OF, end: _dt.datetime = REVIEWED_AT
+) -> DataFrame:
+    """Users who gained or lost access to categories between two moments."""
+    return reviews.access_review_diff(tables.site_inputs(spark, folder), tables.captures(spark, folder), start, end)
+
+
 # -- history ---------------------------------------------------------------------------
 def membership_changes(spark: SparkSession, folder: str) -> DataFrame:
     return hist.membership_changes(tables.captures(spark, folder))
@@ -337,7 +357,24 @@ def membership_history(spark: SparkSession, folder: str) -> DataFrame:
     return hist.membership_history(tables.captures(spark, folder))
 
 
+def thin_capture_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the captures that changed what their page says, and tell which ones these are."""
+    caps = tables.captures(spark, folder)
+    thinned = thinning.thin_captures(caps).checkpoint()
+    kept = cap_ops.dedupe_captures(thinning.without_repeats(caps, thinned))
+    sink_tables.publish_tables({"captures": kept}, work_folder(spark, "thin_captures"), f"run-{uuid.uuid4().hex[:12]}")
+    return thinned
+
+
 # -- crawl and fetch log -------------------------------------------------------------------
+def replay_crawl_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables that each crawl alone would have saved, and tell how complete they are."""
+    runs = tables.crawl_runs(spark, folder)
+    roster = replays.replay_roster(runs, tables.captures(spark, folder))
+    sink_tables.publish_tables(replays.run_tables(roster), work_folder(spark, "crawl_replays"), f"run-{uuid.uuid4().hex[:12]}")
+    return replays.replay_outcomes(runs, roster)
+
+
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return ev.crawl_coverage(tables.crawl_runs(spark, folder), tables.captures(spark, folder),
                              tables.capture_events(spark, folder))

@@ -154,12 +154,17 @@ class Roster:
 def build_roster(
     site_inputs: DataFrame, captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, restrict: bool = True
 ) -> Roster:
-    """Plan the whole extraction for every accepted site of ``site_inputs``.
+    """Plan the whole extraction for every accepted site of ``site_inputs``."""
+    return read_roster(accepted_sites(site_inputs, layout), captures, layout, restrict)
+
+
+def read_roster(sites: DataFrame, captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, restrict: bool = True) -> Roster:
+    """Plan the whole extraction for the given sites (distinct ``site_url`` values).
 
     The latest parsed page per URL is persisted (memory, spilling to disk): groups, users,
     categories and failures all read it, and without it each branch would parse again.
     """
-    sites = site_endpoints(accepted_sites(site_inputs, layout), layout)
+    sites = site_endpoints(sites, layout)
     if restrict:
         captures = keep_latest_captures(restrict_to_sites(captures, sites, layout))
     listing = latest_listing_pages(captures, layout).persist(StorageLevel.MEMORY_AND_DISK)
