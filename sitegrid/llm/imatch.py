@@ -17,8 +17,8 @@ from ..plans.sizing import work_folder
 from .mixing import WORD
 
 LOW_SHARE, HIGH_SHARE = 0.004, 0.1  # shares of all documents between which a lexicon word occurs
-SUBSETS = 8  # subsets of each size
-PARTS = (16, 64, 256)  # a subset holds one in so many lexicon words
+SUBSETS = 24  # subsets of each size
+PARTS = (32, 128, 1024)  # a subset holds one in so many lexicon words
 
 
 def _terms(text: Column) -> Column:
@@ -45,15 +45,16 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _short_hash(terms: Column) -> Column:
-    return F.when(F.size(terms) > 0, F.substring(F.lpad(F.lower(F.hex(F.xxhash64(terms))), 16, "0"), 1, 8)).otherwise(F.lit("-"))
+def _short_hash(terms: Column, digits: int = 4) -> Column:
+    """Few digits do for one of many subsets: a chance match moves the likeness of two texts little."""
+    return F.when(F.size(terms) > 0, F.substring(F.lpad(F.lower(F.hex(F.xxhash64(terms))), 16, "0"), 1, digits)).otherwise(F.lit("-"))
 
 
 def _subset_hashes(terms: Column, level: int) -> Column:
     """Hashes of the terms in each subset of one size; a term is in one subset of it at most."""
-    place = lambda t: F.pmod(F.shiftright(t, 8 + 8 * level), F.lit(PARTS[level]))
+    place = lambda t: F.pmod(F.shiftright(t, 8 + 12 * level), F.lit(PARTS[level]))
     held = F.filter(terms, lambda t: place(t) < SUBSETS)
-    return _bound(held, lambda own: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: _bound(F.filter(own, lambda t: place(t) == k), _short_hash)))
+    return _bound(held, lambda own: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: _bound(F.filter(own, lambda t: place(t) == k), lambda t: _short_hash(t))))
 
 
 def fingerprint(text: Column, lexicon: list[int]) -> Column:
@@ -68,8 +69,8 @@ def fingerprint(text: Column, lexicon: list[int]) -> Column:
     in_lexicon = lambda t: F.array_contains(F.get(filed, F.pmod(t, F.lit(len(slots))).cast("int")), t)
 
     def hashes(everything: Column, known: Column) -> Column:
-        subsets = F.concat(*[_subset_hashes(known, k) for k in range(len(PARTS))], F.array(_short_hash(known)))
-        bare = F.concat(F.array_repeat(F.lit("-"), SUBSETS * len(PARTS)), F.array(_short_hash(F.sort_array(everything))))
+        subsets = F.concat(*[_subset_hashes(known, k) for k in range(len(PARTS))], F.array(_short_hash(known, 16)))
+        bare = F.concat(F.array_repeat(F.lit("-"), SUBSETS * len(PARTS)), F.array(_short_hash(F.sort_array(everything), 16)))
         return F.array_join(F.when(F.size(known) > 0, subsets).otherwise(bare), ",")
 
     return _bound(_terms(text), lambda everything: _bound(F.sort_array(F.filter(everything, in_lexicon)), lambda known: hashes(everything, known)))
