@@ -17,7 +17,7 @@ from ..plans.sizing import work_folder
 from .mixing import WORD
 
 LOW_SHARE, HIGH_SHARE = 0.004, 0.1  # shares of all documents between which a lexicon word occurs
-SUBSETS = 24  # subsets of each size
+SUBSETS = 16  # subsets of each size
 PARTS = (32, 128, 1024)  # a subset holds one in so many lexicon words
 
 
