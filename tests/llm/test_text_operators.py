@@ -99,6 +99,11 @@ def test_fingerprints_of_edited_texts(spark):
     assert sum(r["near_edited"] for r in out.values()) > sum(r["near_next"] for r in out.values())
 
 
+def test_a_fingerprint_has_72_subset_hashes(spark):
+    text = spark.createDataFrame([("some words",)], "text string")
+    assert len(text.select(imatch.fingerprint(F.col("text"), [1, 2])).first()[0].split(",")) == 73
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choices(["good", "fine", "neat"] if i % 2 else ["junk", "spam", "fine"], k=50))) for i in range(200)] + [(900, None), (901, "")]
