@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..plans.sizing import work_folder
 
-SCOPE = 200  # code points between the starts of two parts that belong together
+SCOPE = 200  # code points at most between two parts that belong together
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -59,19 +59,19 @@ def weak_spans(text: Column) -> Column:
 def linked_parts(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     """For each ``text_key``, the weak spans with a complementary part within ``scope``.
 
-    An interval join on cells as wide as the scope: of each cell only the outermost parts are
-    kept, which settles whether any part is near enough without pairing parts with each other.
+    An interval join on cells as wide as the scope, with long parts in every cell they cover: of
+    each cell only the outermost bounds are kept, which settles whether any part is near enough
+    without pairing parts with each other.
     """
     is_secret = lambda s: s["kind"].isin(*_SECRETS)
     both = F.exists(F.concat("strong", "weak"), is_secret) & F.exists(F.concat("strong", "weak"), lambda s: ~is_secret(s))
     parts = found.where((F.size("weak") > 0) & both).select("text_key", F.explode(F.concat("strong", "weak")).alias("span")).distinct()
-    parts = parts.select("text_key", "span", is_secret(F.col("span")).alias("secret"), F.floor(F.col("span.start") / scope).alias("cell"))
-    cells = parts.groupBy("text_key", (~F.col("secret")).alias("secret"), "cell").agg(
-        F.min("span.start").alias("first"), F.max("span.start").alias("last")
-    )
-    near = parts.where(F.col("span.kind") >= _STRONG).withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
-    start = F.col("span.start")
-    within = ((start >= F.col("first")) & (start <= F.col("last"))) | (F.least(F.abs(start - F.col("first")), F.abs(start - F.col("last"))) <= scope)
+    parts = parts.select("text_key", "span", is_secret(F.col("span")).alias("secret"))
+    cell = lambda place: F.floor(F.col(place) / scope)
+    covered = parts.withColumn("cell", F.explode(F.sequence(cell("span.start"), cell("span.end"))))
+    cells = covered.groupBy("text_key", (~F.col("secret")).alias("secret"), "cell").agg(F.min("span.start").alias("first"), F.max("span.end").alias("last"))
+    near = parts.where(F.col("span.kind") >= _STRONG).withColumn("cell", F.explode(F.sequence(cell("span.start") - 1, cell("span.end") + 1)))
+    within = (F.col("span.start") - F.col("last") <= scope) & (F.col("first") - F.col("span.end") <= scope)
     return near.join(cells, ["text_key", "secret", "cell"]).where(within).groupBy("text_key").agg(F.collect_set("span").alias("linked"))
 
 

@@ -33,6 +33,14 @@ def test_weak_candidates_need_a_complement(spark):
     assert found == {1: ["account", "key"], 2: [], 3: [], 4: [], 5: ["endpoint", "key"]}
 
 
+def test_long_parts_are_linked_to_what_follows(spark):
+    # The key and the address are made up for this test.
+    key, url = "aB3" * 84, "https://db.example.com/" + "x/" * 200
+    rows = [(1, f"{key} user: bob"), (2, f"{url} {key}"), (3, f"{key} {'. ' * 99}user: bob"), (4, f"{key} {'. ' * 101}user: bob")]
+    found = {r["doc_id"]: [secrets.KINDS[s["kind"]] for s in r["spans"]] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["key", "account"], 2: ["endpoint", "key"], 3: ["key", "account"], 4: []}
+
+
 def test_redaction_leaves_the_rest(spark):
     rows = [(1, f"a {KEY_ID} b", "s"), (2, "plain", "s"), (3, None, "s"), (3, None, "s")]
     out = secrets.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
