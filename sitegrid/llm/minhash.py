@@ -2,9 +2,10 @@
 
 Each permutation gives two signature values, the smallest and the largest hash of the
 document's shingles, so a signature needs half as many hash evaluations. Values are banded;
-documents that agree in a band meet in that band's bucket. The members of a bucket are then
-compared exactly, block against block, inside tasks: no pair is ever written as a row, and
-no bucket is cut short however many documents it holds.
+documents that agree in a band meet in that band's bucket. Short texts also meet in the buckets
+of their first shingles by hash, one of which any two similar sets share. The members of a bucket
+are then compared exactly, block against block, inside tasks: no pair is ever written as a row,
+and no bucket is cut short however many documents it holds.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from ..plans.sizing import work_folder
 from .blocks import deal_blocks
 from .shingles import SHINGLE_WORDS, mix, shingle_hashes, slices, word_hashes
 
-BANDS = 24  # with four values a band, a pair at 0.75 is missed with a chance of about 1 in 9,000
+BANDS = 24  # with four values a band, a pair at 0.75 is missed with a chance of 1 in 5,000 to 9,000
 BAND_VALUES = 4
+FEW_SHINGLES = 16  # smallest and largest hash of so small a set depend on each other, so it is not left to chance
 BLOCK_SETS = 200  # documents of one bucket that are compared at a time
 BLOCK_SHINGLES = 2_000_000
 
 
-def _signer(bands: int, band_values: int, size: int):
+def _signer(bands: int, band_values: int, size: int, percent: int):
     """An Arrow batch function: adds each text's shingle set, its identity and its band keys."""
     rng = np.random.default_rng(7)
     permutations = -(-bands * band_values // 2)
@@ -57,6 +59,9 @@ def _signer(bands: int, band_values: int, size: int):
                 ids[row] = own.sum(dtype=np.uint64).tobytes() + mix(own).sum(dtype=np.uint64).tobytes()
                 sets[row] = own.astype(np.uint32).tobytes()
                 found[row] = keys[:, column]
+                if percent * len(own) <= 100 * FEW_SHINGLES:  # the larger set of a pair included
+                    least = -(-percent * len(own) // 100)  # shingles shared with any similar set
+                    found[row] = np.concatenate([found[row], mix(own[: len(own) - least + 1] + np.uint64(bands)).view(np.int64)])
             kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "text"]
             names = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays(
@@ -130,7 +135,7 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     signed = rows.mapInArrow(
-        _signer(bands, band_values, shingle_words),
+        _signer(bands, band_values, shingle_words, percent),
         f"doc_id {id_type}, text_hash bigint, n_shingles bigint, set_id binary, shingles binary, bands array<bigint>",
     ).checkpoint()
 
