@@ -53,10 +53,10 @@ def fit_log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = 1.0)
 
 
 def importance_weights(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text", seed: int = 5) -> DataFrame:
-    """``doc_id``, ``log_weight`` (mean log ratio of a text's words and word pairs) and ``draw``.
+    """``doc_id``, ``log_weight`` (log ratio of a text's likelihoods) and ``draw``.
 
-    The mean keeps long texts from outweighing all others. ``draw`` adds the Gumbel noise, scaled
-    by ``1 / sqrt(grams)`` like the mean's own error; it depends on the seed, id and text alone.
+    The log ratio is the sum over all words and word pairs. ``draw`` adds standard Gumbel noise,
+    which depends on the seed, id and text alone.
     A text without words has the weight 0.
     """
     ratios = ratios.astype(np.float64)
@@ -64,11 +64,10 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_i
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, owner = _gram_buckets(batch["text"], len(ratios))
-            n = np.bincount(owner, minlength=batch.num_rows)
-            weight = np.bincount(owner, ratios[grams], minlength=batch.num_rows) / np.maximum(n, 1)
+            weight = np.bincount(owner, ratios[grams], minlength=batch.num_rows)
             uniform = (mix(batch["noise"].to_numpy().view(np.uint64)) >> np.uint64(11)).astype(np.float64) / 2**53
             gumbel = -np.log(-np.log(np.clip(uniform, 1e-300, 1 - 1e-16)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weight), pa.array(weight + gumbel / np.sqrt(n + 1.0))], ["doc_id", "log_weight", "draw"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weight), pa.array(weight + gumbel)], ["doc_id", "log_weight", "draw"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("noise"))
     return rows.mapInArrow(weigh, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, log_weight double, draw double")

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sitegrid.llm import imatch, importance, mixing, packing, secrets, toxicity, url_filter
@@ -112,6 +113,15 @@ def test_a_fingerprint_has_72_subset_hashes(spark):
     assert len(text.select(imatch.fingerprint(F.col("text"), [1, 2])).first()[0].split(",")) == 73
 
 
+def test_draws_follow_the_likelihood_ratio(spark):
+    """Of two texts the one with the larger ratio r is drawn first with a chance of r / (1 + r), however long both are."""
+    ratios = np.full(64, np.log(3) / 199)  # 100 words and 99 pairs: three times as likely in the target
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, F.lit("w " * 100)).otherwise(F.lit("")).alias("text"))
+    draws = [r["draw"] for r in importance.importance_weights(docs, ratios).orderBy("doc_id").collect()]
+    first = sum(a > b for a, b in zip(draws[::2], draws[1::2], strict=True)) / 2000
+    assert abs(first - 0.75) < 0.04
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choices(["good", "fine", "neat"] if i % 2 else ["junk", "spam", "fine"], k=50))) for i in range(200)] + [(900, None), (901, "")]
