@@ -1,15 +1,17 @@
 """Ready-to-run jobs of this subpackage: each takes a SparkSession and the folder of tables.
 
-The folder holds ``documents``, ``pages``, ``embeddings`` and ``labels`` as ``{name}.parquet``.
+The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels`` as ``{name}.parquet``.
 Every job works on whole tables and whole texts and returns its full result.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, imatch, importance, minhash, mixing, packing, passages, secrets, toxicity, url_filter
+from . import bpe, embeddings, imatch, importance, minhash, mixing, packing, passages, resampling, secrets, toxicity, url_filter
 
 #: Sections of sites that are allowed or blocked whatever their host is called.
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -108,3 +110,22 @@ def mix_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link embeddings with a cosine of 0.95 and more."""
     return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def round_trip_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document with a byte-pair vocabulary and decode it again.
+
+    ``tokenizer`` is the vocabulary's JSON file, by default the one in the folder TOKENIZER_DIR.
+    """
+    definition = bpe.tokenizer_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode, decode = bpe.encoder(spark, definition), bpe.decoder(spark, definition)
+    encoded = _table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.id_digest(F.col("ids")).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256")
+    )
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts first."""
+    drawn = resampling.draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
