@@ -19,18 +19,18 @@ from .functions.urls import validate_site_url as validate_site_url_col
 from .layout import DETAIL_MARKER, LISTING_PATH, OUTPUT_NAME, ROW_ID, USERS_ID
 from .operators import captures as cap_ops
 from .operators import elements as el
-from .plans import dropped
+from .plans import conflicts, dropped
 from .plans import events as ev
 from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
-from .plans import replays, retries, reviews, roles, thinning
+from .plans import live_rosters, replays, retries, reviews, roles, thinning
 from .plans.roster import Roster, build_roster, roster_tables, roster_union_of
 from .sinks import tables as sink_tables
 from .sinks import workbooks
 from .sources import sites as site_src
 from .sources import tables
-from .streaming import streams
+from .streaming import alarms, streams
 from .streaming.incremental import refresh_roster
 from .streaming.roster_store import RosterStore
 from .plans.sizing import work_folder
@@ -340,6 +340,16 @@ def access_review_diff(
     return reviews.access_review_diff(tables.site_inputs(spark, folder), tables.captures(spark, folder), start, end)
 
 
+def conflicting_access(spark: SparkSession, folder: str) -> DataFrame:
+    """When which users could reach two categories that one person must not hold together."""
+    return conflicts.conflicting_access(tables.site_inputs(spark, folder), tables.captures(spark, folder))
+
+
+def rosters_at_listing_time(spark: SparkSession, folder: str, max_gap: _dt.timedelta = live_rosters.ONE_DAY) -> DataFrame:
+    """Every captured listing with the member lists that were read soonest after it."""
+    return live_rosters.rosters_at_listing_time(tables.captures(spark, folder), max_gap)
+
+
 # -- history ---------------------------------------------------------------------------
 def membership_changes(spark: SparkSession, folder: str) -> DataFrame:
     return hist.membership_changes(tables.captures(spark, folder))
@@ -465,6 +475,14 @@ def fetch_outcomes_windowed(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_outcomes(spark, f"{out}/windows").drop("closed")
 
 
+def overdue_page_alarms(spark: SparkSession, folder: str, wait: _dt.timedelta = alarms.ONE_DAY) -> DataFrame:
+    """One alarm for each group page that was listed but not captured in time, from the stream of captures."""
+    out = _run_folder(spark, "alarm-stream")
+    arriving = tables.stream_table(spark, folder, "captures", tables.CAPTURES_DDL)
+    alarms.overdue_pages(arriving, f"{out}/alarms", f"{out}/progress", wait).awaitTermination()
+    return spark.read.schema(alarms.ALARMS_DDL).parquet(f"{out}/alarms")
+
+
 # -- sinks -------------------------------------------------------------------------------------
 def _run_folder(spark: SparkSession, name: str) -> str:
     return work_folder(spark, f"{name}-{uuid.uuid4().hex[:12]}")

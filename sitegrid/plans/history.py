@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from ..functions.urls import site_of_page
 from ..layout import DEFAULT_LAYOUT, DETAIL_MARKER, PageLayout
 from .ordering import number_rows
-from .roster import Roster, parsed_detail_pages, parsed_listing_pages
+from .roster import Roster, is_group_row, parsed_detail_pages, parsed_listing_pages
 
 
-def _ready(parsed: DataFrame) -> DataFrame:
+def ready_captures(parsed: DataFrame) -> DataFrame:
     """Ready captures only; kept (memory, then disk) because several branches read the parse."""
     ready = parsed.filter(~F.col("html_null") & ~F.col("login") & F.coalesce(F.col("gate"), F.lit(False)))
     return ready.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _sequence(ready: DataFrame) -> DataFrame:
+def capture_sequence(ready: DataFrame) -> DataFrame:
     """``url, capture_id, captured_at, seq`` with seq 1.. per URL in capture_id order."""
     caps = ready.select("url", "capture_id", "captured_at").dropDuplicates(["capture_id"])
     return number_rows(caps, ["url"], ["capture_id"], "seq")
@@ -53,8 +53,8 @@ def _any_detail_url(layout: PageLayout) -> PageLayout:
 
 def membership_changes(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Members added or removed between consecutive ready captures of each group page."""
-    ready = _ready(parsed_detail_pages(captures, _any_detail_url(layout)))
-    pairs = _pairs(_sequence(ready)).select("url", "capture_id", "prev_capture_id", "captured_at")
+    ready = ready_captures(parsed_detail_pages(captures, _any_detail_url(layout)))
+    pairs = _pairs(capture_sequence(ready)).select("url", "capture_id", "prev_capture_id", "captured_at")
     uids = _member_uids(ready).dropDuplicates(["capture_id", "user_uid"])
     prev_uids = uids.select(F.col("capture_id").alias("prev_capture_id"), "user_uid")
     cur_uids = uids.select("capture_id", "user_uid")
@@ -74,9 +74,7 @@ def membership_changes(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT)
 
 def _grid_groups(ready_listings: DataFrame, layout: PageLayout) -> DataFrame:
     """Per ready listing capture and uid: the cells of its first kept grid row."""
-    rows = ready_listings.select("capture_id", F.posexplode("rows").alias("pos", "r")).filter(
-        (F.size("r.cells") >= layout.min_cells) & F.col("r.row_key").isNotNull() & (F.col("r.row_key") != "")
-    )
+    rows = ready_listings.select("capture_id", F.posexplode("rows").alias("pos", "r")).filter(is_group_row(F.col("r"), layout))
     state = F.struct(
         F.get(F.col("r.cells"), 1).alias("group_name"), F.get(F.col("r.cells"), 2).alias("group_description"),
         F.get(F.col("r.cells"), 3).alias("ad_group"), F.get(F.col("r.cells"), 4).alias("last_synchronized"),
@@ -86,8 +84,8 @@ def _grid_groups(ready_listings: DataFrame, layout: PageLayout) -> DataFrame:
 
 def group_changes(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Groups added, removed or renamed between consecutive ready captures of each listing page."""
-    ready = _ready(parsed_listing_pages(captures, layout))
-    pairs = _pairs(_sequence(ready)).select("url", "capture_id", "prev_capture_id")
+    ready = ready_captures(parsed_listing_pages(captures, layout))
+    pairs = _pairs(capture_sequence(ready)).select("url", "capture_id", "prev_capture_id")
     groups = _grid_groups(ready, layout).dropDuplicates(["capture_id", "group_uid"])
     cur = groups.select("capture_id", "group_uid", F.col("s.group_name").alias("new_name"))
     prev = groups.select(F.col("capture_id").alias("prev_capture_id"), "group_uid", F.col("s.group_name").alias("old_name"))
@@ -106,7 +104,7 @@ def group_changes(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> D
     return added.unionByName(removed).unionByName(renamed)
 
 
-def _islands(present: DataFrame, key_cols: list[str], seq: DataFrame) -> DataFrame:
+def validity_spans(present: DataFrame, key_cols: list[str], seq: DataFrame) -> DataFrame:
     """Runs of consecutive sequence numbers per key, with validity timestamps.
 
     A run is a maximal stretch of consecutive ready captures; ``seq - rank within the key``
@@ -127,14 +125,14 @@ def _islands(present: DataFrame, key_cols: list[str], seq: DataFrame) -> DataFra
 
 def group_history(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Slowly changing history of each group's listed attributes, with validity intervals."""
-    ready = _ready(parsed_listing_pages(captures, layout))
-    seq = _sequence(ready)
+    ready = ready_captures(parsed_listing_pages(captures, layout))
+    seq = capture_sequence(ready)
     groups = _grid_groups(ready, layout).dropDuplicates(["capture_id", "group_uid"])
     present = groups.join(seq, "capture_id").select(
         "url", "group_uid", "seq", "s.group_name", "s.group_description", "s.ad_group", "s.last_synchronized"
     )
     keys = ["url", "group_uid", "group_name", "group_description", "ad_group", "last_synchronized"]
-    return _islands(present, keys, seq).select(
+    return validity_spans(present, keys, seq).select(
         "url", "group_uid", "valid_from", "valid_to", "group_name", "group_description", "ad_group",
         "last_synchronized", "is_current",
     )
@@ -142,11 +140,11 @@ def group_history(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> D
 
 def membership_history(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Validity intervals of each uid's presence in each group page's users list."""
-    ready = _ready(parsed_detail_pages(captures, _any_detail_url(layout)))
-    seq = _sequence(ready)
+    ready = ready_captures(parsed_detail_pages(captures, _any_detail_url(layout)))
+    seq = capture_sequence(ready)
     uids = _member_uids(ready).select("capture_id", "user_uid").dropDuplicates(["capture_id", "user_uid"])
     present = uids.join(seq, "capture_id").select("url", "user_uid", "seq")
-    return _islands(present, ["url", "user_uid"], seq).select("url", "user_uid", "valid_from", "valid_to", "is_current")
+    return validity_spans(present, ["url", "user_uid"], seq).select("url", "user_uid", "valid_from", "valid_to", "is_current")
 
 
 DEFAULT_NOW = _dt.datetime(2026, 6, 29, tzinfo=_dt.timezone.utc)

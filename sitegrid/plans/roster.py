@@ -110,6 +110,11 @@ def page_reason(capture_id: Column, login: Column, html_null: Column, gate: Colu
     )
 
 
+def is_group_row(row: Column, layout: PageLayout = DEFAULT_LAYOUT) -> Column:
+    """Whether a grid row names a group: it has enough cells and a key."""
+    return (F.size(row["cells"]) >= layout.min_cells) & row["row_key"].isNotNull() & (row["row_key"] != "")
+
+
 def restrict_to_sites(
     captures: DataFrame, sites: DataFrame, layout: PageLayout = DEFAULT_LAYOUT,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -190,9 +195,7 @@ def assemble_roster(
     exploded = listings.filter(F.col("reason").isNull()).select(
         "site_url", "detail_prefix", F.posexplode("rows").alias("group_pos", "row")
     )
-    groups = exploded.filter(
-        (F.size("row.cells") >= layout.min_cells) & F.col("row.row_key").isNotNull() & (F.col("row.row_key") != "")
-    ).select(
+    groups = exploded.filter(is_group_row(F.col("row"), layout)).select(
         "site_url",
         F.col("row.row_key").alias("group_uid"),
         F.get(F.col("row.cells"), 1).alias("group_name"),
