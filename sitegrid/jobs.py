@@ -25,7 +25,7 @@ from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
 from .plans import live_rosters, replays, retries, reviews, roles, thinning
-from .plans.roster import Roster, build_roster, roster_tables, roster_union_of
+from .plans.roster import Roster, build_roster, keep_latest_captures, roster_tables, roster_union_of
 from .sinks import tables as sink_tables
 from .sinks import workbooks
 from .sources import sites as site_src
@@ -151,7 +151,7 @@ def project_cells(spark: SparkSession, folder: str) -> DataFrame:
 def _latest_pages_of_kind(spark: SparkSession, folder: str, listing: bool) -> DataFrame:
     url = F.col("url")
     pages = tables.captures(spark, folder).filter(url.endswith(LISTING_PATH) if listing else url.contains(DETAIL_MARKER))
-    return cap_ops.latest_captures(pages)
+    return keep_latest_captures(pages)
 
 
 def text_compact_job(spark: SparkSession, folder: str) -> DataFrame:

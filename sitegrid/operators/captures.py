@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ..functions.urls import is_login_page, page_kind, requested_group_uid, site_of_page, validate_site_url
 from ..layout import DEFAULT_LAYOUT, PageLayout
-from ..plans.sizing import DEFAULT_BROADCAST_ROWS, DEFAULT_ID_BROADCAST_ROWS, broadcast_if_small, has_at_most
+from ..plans.sizing import DEFAULT_ID_BROADCAST_ROWS, has_at_most
 
+# Size of the bitmap that tells repeated captures: 2**30 bits are 128 MB at most, enough for 16 million repeated ids.
+MOST_FILTER_BITS = 1 << 30
 CHOSEN_COLUMNS = ("capture_id", "final_url", "status_code", "html", "captured_at")
 
 
@@ -26,30 +28,49 @@ def latest_per_url(df: DataFrame, payload: list[str], key: str = "url", order: s
 def latest_captures(captures: DataFrame, with_html: bool = True) -> DataFrame:
     """One row per distinct URL with its latest capture (highest capture_id) and ``n_captures``.
 
-    The latest ids come from two narrow columns, so page source of superseded captures is
-    neither sorted nor moved. Repeated identical rows count once.
+    The latest ids come from two narrow columns, so page source is never sorted, and only copies
+    of one capture are brought together. Repeated identical rows count once. A list of ids too long to be sent to
+    all tasks is joined by hash: current pages move once, as they are.
     """
     cols = [c for c in CHOSEN_COLUMNS if with_html or c != "html"]
     ids = captures.groupBy("url").agg(F.max("capture_id").alias("capture_id"), F.count_distinct("capture_id").alias("n_captures"))
     ids = ids.drop("url").persist(StorageLevel.MEMORY_AND_DISK)  # counted, then joined: one pass
-    current = captures.select("url", *cols).join(broadcast_if_small(ids, DEFAULT_ID_BROADCAST_ROWS), "capture_id")
-    return latest_per_url(current, [*cols, "n_captures"])
+    ids = F.broadcast(ids) if has_at_most(ids, DEFAULT_ID_BROADCAST_ROWS) else ids.hint("shuffle_hash")
+    return dedupe_captures(captures).select("url", *cols).join(ids, "capture_id").select("url", *cols, "n_captures")
 
 
-def dedupe_captures(captures: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def _id_filter(ids: DataFrame, most_bits: int) -> tuple[DataFrame, int]:
+    """A bitmap of hashed ids in rows of 4 KB, and how many bits it has: 64 for each id, up to ``most_bits``."""
+    n_bits = min(most_bits, 64 * max(1, ids.count()))
+    slot = F.pmod(F.xxhash64("capture_id"), F.lit(n_bits))
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    return bits, n_bits
+
+
+def split_copies(captures: DataFrame, most_bits: int = MOST_FILTER_BITS) -> tuple[DataFrame, DataFrame]:
+    """(captures that are there once, captures that may be there several times), without moving any.
+
+    Repeated ids are found from the id column alone and put into a bitmap of hashed ids, which has a
+    fixed greatest size whatever the store holds and is sent to all tasks. The second part holds all copies, and
+    the few other captures that fall on the same bits.
+    """
+    repeated = captures.groupBy("capture_id").count().filter(F.col("count") > 1).select("capture_id").persist(StorageLevel.MEMORY_AND_DISK)
+    bits, n_bits = _id_filter(repeated, most_bits)
+    slot = F.pmod(F.xxhash64("capture_id"), F.lit(n_bits))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_at div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    tagged = captures.withColumns({"_bucket": F.bitmap_bucket_number(slot), "_at": F.bitmap_bit_position(slot)})
+    tagged = tagged.join(F.broadcast(bits), "_bucket", "left").withColumn("_byte", byte)
+    listed = F.coalesce(F.expr("getbit(_byte, cast(_at % 8 as int)) = 1"), F.lit(False))
+    return tagged.filter(~listed).select(*captures.columns), tagged.filter(listed).select(*captures.columns)
+
+
+def dedupe_captures(captures: DataFrame, most_bits: int = MOST_FILTER_BITS) -> DataFrame:
     """The capture store without replayed copies: one row per capture_id, all columns.
 
-    Only repeated ids need to meet in one task. They are found from the id column alone;
-    when that list is proven small it is broadcast, so rows with a unique id (nearly all
-    of them, with their page source) pass through without a shuffle.
+    Only copies are brought together; nearly all rows, with their page source, stay in their task.
     """
-    repeated = captures.groupBy("capture_id").count().filter(F.col("count") > 1).select("capture_id")
-    if not has_at_most(repeated, max_broadcast_rows):
-        return captures.dropDuplicates(["capture_id"])
-    tagged = captures.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), "capture_id", "left")
-    singles = tagged.filter(F.col("_repeated").isNull()).drop("_repeated")
-    repeats = tagged.filter(F.col("_repeated")).drop("_repeated").dropDuplicates(["capture_id"])
-    return singles.unionByName(repeats).select(*captures.columns)
+    singles, copies = split_copies(captures, most_bits)
+    return singles.unionByName(copies.dropDuplicates(["capture_id"]))
 
 
 def flag_login_pages(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
