@@ -164,14 +164,14 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keep one document of each group of near duplicates, with all its columns.
+    """Keep one document of each group of near duplicates, with all its columns, whatever these are called.
 
     Rows that repeat both id and text count as one document.
     """
     row_key = lambda id_value, text_hash: F.xxhash64(id_value, text_hash)
     kept = near_duplicates(docs, id_col, text_col, **options).where("kept")
-    kept = kept.select(row_key(F.col("doc_id"), F.col("text_hash")).alias("_row"), F.col("text_hash").alias("_text_hash")).distinct()
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col)).withColumn("_row", row_key(F.col(id_col), F.col("_text_hash")))
+    kept = kept.select(row_key(F.col("doc_id"), F.col("text_hash")).alias("key"), "text_hash").distinct()
+    hashed = docs.select(F.struct(*docs.columns).alias("row"), row_key(F.col(id_col), F.xxhash64(text_col)).alias("key"), F.xxhash64(text_col).alias("text_hash"))
     # Both steps use the same two keys, so texts are shuffled once.
-    keys = ["_row", "_text_hash"]
-    return hashed.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    keys = ["key", "text_hash"]
+    return hashed.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")

@@ -111,3 +111,12 @@ def repeat_documents(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
     first_words = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(f"({WORD})"), 1), 1, left.cast("int")), " ")
     return copies.withColumn(text_col, F.when(left < F.col("size"), first_words).otherwise(F.col(text_col))).select(*columns)
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The mix written out, with all columns of ``docs``, whatever these are called."""
+    used = dict.fromkeys([id_col, text_col, source_col])
+    others = F.struct(F.lit(None).alias("_"), *(c for c in docs.columns if c not in used))
+    mixed = mix_sources(docs.select(*used, others.alias("_others")), id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    repeated = repeat_documents(mixed, text_col)
+    return repeated.select(*(F.col(c) if c in used else F.col("_others")[c].alias(c) for c in docs.columns))

@@ -3,7 +3,8 @@
 Three strong kinds of span are always reported: assigned secrets, access identifiers and
 long hexadecimal strings. Weaker candidates (account names, bare keys, service addresses)
 are everywhere in ordinary text, so they are reported only if a complementary part stands
-within the same scope: a secret next to an identifier or an endpoint, or the reverse.
+within the same scope: a secret next to an identifier or an endpoint, or the reverse. A part never
+complements what it overlaps, and a bare hash does not turn an address into a credential.
 """
 
 from __future__ import annotations
@@ -23,9 +24,44 @@ KEY = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{
 ENDPOINT = r"""(?:https?|ftp|jdbc:[a-z]+|mongodb|redis|amqp)://[^\x20\x09-\x0D"'<>]+"""
 #: Kinds in the order in which spans with the same start are listed, the strong ones first.
 KINDS = ("assign", "access", "hex", "account", "key", "endpoint")
-_SECRETS = (0, 2, 4)  # places of the kinds that hold the secret itself
 _STRONG = 3
+#: What each kind is good for, and which of that the weak kinds need next to them.
+_SECRET, _HASH, _IDENTITY, _PLACE = range(4)
+_ROLE_OF = (_SECRET, _IDENTITY, _HASH, _IDENTITY, _SECRET, _PLACE)
+_NEEDS = {3: (_SECRET, _HASH), 4: (_IDENTITY, _PLACE), 5: (_SECRET,)}
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
+_GROUP = 100
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _walk(items: Column, step, kind: str, view=lambda at, group: F.lit(None)) -> Column:
+    """Go through ``items`` from place 0 on: struct of the last place (``at``) and all that was ``found``.
+
+    ``step(at, item, view)`` returns the next place and an array of type ``kind``. Arrays grow in groups, so the time
+    is in line with the number of items. ``view(at, group)`` is worked out once for each group.
+    """
+
+    def add_group(everything: Column, done: Column, first: Column) -> Column:
+        def walk(group: Column, seen: Column) -> Column:
+            def add(now: Column, item: Column) -> Column:
+                at, found = step(now["at"], item, seen)
+                return F.struct(at.alias("at"), F.concat(now["found"], found).alias("found"))
+
+            return F.aggregate(group, F.struct(done["at"].alias("at"), F.array().cast(kind).alias("found")), add)
+
+        group = _bound(F.slice(everything, first, _GROUP), lambda group: _bound(view(done["at"], group), lambda seen: walk(group, seen)))
+        return _bound(group, lambda g: F.struct(g["at"].alias("at"), F.concat(done["found"], F.array(g["found"])).alias("found")))
+
+    def walk_all(everything: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(everything), F.lit(1)), F.lit(_GROUP))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+        return F.aggregate(firsts, start, lambda done, first: add_group(everything, done, first))
+
+    return _bound(_bound(items, walk_all), lambda done: F.struct(done["at"].alias("at"), F.flatten(done["found"]).alias("found")))
 
 
 def _spans(text: Column, pattern: str, kind: int, value_group: int = 0, least: int = 1) -> Column:
@@ -35,15 +71,13 @@ def _spans(text: Column, pattern: str, kind: int, value_group: int = 0, least: i
     widths = F.zip_with(matches, values, lambda m, v: F.struct(F.length(m).alias("width"), (F.length(v) >= least).alias("fits")))
     steps = F.zip_with(F.split(text, pattern, -1), widths, lambda gap, w: F.struct(F.length(gap).alias("gap"), w["width"].alias("width"), w["fits"].alias("fits")))
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
+    def step(at: Column, x: Column, _: Column) -> tuple[Column, Column]:
+        start = at + x["gap"]
         end = start + F.coalesce(x["width"], F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(x["fits"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        return end, F.when(x["fits"], span).otherwise(F.array().cast(_SPANS))
 
-    none = F.array().cast(_SPANS)
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), _walk(steps, step, _SPANS)["found"]).otherwise(F.array().cast(_SPANS))
 
 
 def strong_spans(text: Column) -> Column:
@@ -57,39 +91,49 @@ def weak_spans(text: Column) -> Column:
 
 
 def linked_parts(found: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """For each ``text_key``, the weak spans with a complementary part within ``scope``.
+    """For each ``row``, the weak spans with a complementary part at most ``scope`` before or after them.
 
-    An interval join on cells as wide as the scope, with long parts in every cell they cover: of
-    each cell only the outermost bounds are kept, which settles whether any part is near enough
-    without pairing parts with each other.
+    An interval join on cells as wide as the scope. Of the starts and of the ends in a cell only the first and the
+    last are kept, which settles whether a part is near enough without pairing parts with each other.
     """
-    is_secret = lambda s: s["kind"].isin(*_SECRETS)
+    is_secret = lambda s: s["kind"].isin(0, 2, 4)
     both = F.exists(F.concat("strong", "weak"), is_secret) & F.exists(F.concat("strong", "weak"), lambda s: ~is_secret(s))
-    parts = found.where((F.size("weak") > 0) & both).select("text_key", F.explode(F.concat("strong", "weak")).alias("span")).distinct()
-    parts = parts.select("text_key", "span", is_secret(F.col("span")).alias("secret"))
-    cell = lambda place: F.floor(F.col(place) / scope)
-    covered = parts.withColumn("cell", F.explode(F.sequence(cell("span.start"), cell("span.end"))))
-    cells = covered.groupBy("text_key", (~F.col("secret")).alias("secret"), "cell").agg(F.min("span.start").alias("first"), F.max("span.end").alias("last"))
-    near = parts.where(F.col("span.kind") >= _STRONG).withColumn("cell", F.explode(F.sequence(cell("span.start") - 1, cell("span.end") + 1)))
-    within = (F.col("span.start") - F.col("last") <= scope) & (F.col("first") - F.col("span.end") <= scope)
-    return near.join(cells, ["text_key", "secret", "cell"]).where(within).groupBy("text_key").agg(F.collect_set("span").alias("linked"))
+    parts = found.where((F.size("weak") > 0) & both).select("row", F.explode(F.concat("strong", "weak")).alias("span"))
+    role = F.get(F.array(*map(F.lit, _ROLE_OF)), F.col("span.kind"))
+    cell = lambda place: F.floor(place / scope)
+    start, end = F.col("span.start"), F.col("span.end")
+    side = lambda after, place: F.struct(F.lit(after).alias("after"), place.alias("place"))
+    edges = parts.select("row", role.alias("role"), F.explode(F.array(side(True, start), side(False, end))).alias("edge"))
+    cells = edges.groupBy("row", "role", "edge.after", cell(F.col("edge.place")).alias("cell")).agg(F.min("edge.place").alias("first"), F.max("edge.place").alias("last"))
+
+    needs = F.create_map(*(x for kind, roles in _NEEDS.items() for x in (F.lit(kind), F.array(*map(F.lit, roles)))))
+    look = lambda after, at: F.struct(F.lit(after).alias("after"), at.alias("cell"))
+    places = F.array(look(True, cell(end)), look(True, cell(end) + 1), look(False, cell(start)), look(False, cell(start) - 1))
+    weak = parts.where(F.col("span.kind") >= _STRONG).select("row", "span", F.explode(F.element_at(needs, F.col("span.kind"))).alias("role"))
+    asked = weak.withColumn("_look", F.explode(places)).select("row", "span", "role", "_look.*")
+    follows = F.col("after") & (F.col("last") >= end) & (F.col("first") <= end + scope)
+    precedes = ~F.col("after") & (F.col("first") <= start) & (F.col("last") >= start - scope)
+    return asked.join(cells, ["row", "role", "after", "cell"]).where(follows | precedes).groupBy("row").agg(F.collect_set("span").alias("linked"))
+
+
+def _with_spans(docs: DataFrame, text: Column, keep: Column, scope: int) -> DataFrame:
+    """``kept`` (the column ``keep``), ``strong`` and ``spans`` of every row."""
+    work_folder(docs.sparkSession, "secrets")  # ensures a reliable checkpoint folder
+    found = docs.select(keep.alias("kept"), strong_spans(text).alias("strong"), weak_spans(text).alias("weak"))
+    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    spans = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(_SPANS))))
+    return found.join(linked_parts(found, scope), "row", "left").select("kept", "strong", spans.alias("spans"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
-    """Secrets of every text: ``doc_id``, ``text_key``, ``strong`` and ``spans``.
+    """Secrets of every text: ``doc_id``, ``strong`` and ``spans``.
 
     ``strong`` and ``spans`` are arrays of (start, kind, end), by start and then by kind;
     positions count code points, the end is exclusive and ``kind`` is a place in ``KINDS``.
     ``spans`` adds the linked weak candidates to the strong ones. NULL counts as an empty text
     and has none. Every input row gives one row; equal texts give equal spans.
     """
-    work_folder(docs.sparkSession, "secrets")  # ensures a reliable checkpoint folder
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.select(F.col(id_col).alias("doc_id"), F.md5(text).alias("text_key"), strong_spans(text).alias("strong"), weak_spans(text).alias("weak")).checkpoint()
-    none = F.array().cast(_SPANS)
-    return found.join(linked_parts(found, scope), "text_key", "left").select(
-        "doc_id", "text_key", "strong", F.array_sort(F.concat("strong", F.coalesce("linked", none))).alias("spans")
-    )
+    return _with_spans(docs, F.coalesce(F.col(text_col), F.lit("")), F.col(id_col), scope).withColumnRenamed("kept", "doc_id")
 
 
 def span_list(spans: Column) -> Column:
@@ -98,17 +142,25 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]", scope: int = SCOPE) -> DataFrame:
-    """Replace every secret by ``mark``; overlapping spans give one mark. Other columns stay."""
-    found = find_secrets(docs, id_col, text_col, scope).where(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
-    text = F.col(text_col)
+def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]", scope: int = SCOPE) -> DataFrame:
+    """Replace every secret by ``mark``; overlapping spans give one mark.
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["parts"], F.array(gap)).alias("parts"))
+    All rows and all other columns stay as they are, whatever they are called; a NULL text stays NULL.
+    """
+    found = _with_spans(docs, F.coalesce(F.col(text_col), F.lit("")), F.struct(*docs.columns), scope)
+    text = F.col("kept")[text_col]
+
+    # Finding a place in a text means counting from its start, so each group of spans gets its own piece.
+    def piece(at: Column, group: Column) -> Column:
+        end = F.array_max(F.transform(group, lambda s: s["end"]))
+        return F.struct(at.alias("at"), F.substring(text, at + 1, F.greatest(end - at, F.lit(0))).alias("text"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("_spans", empty, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    keyed = docs.withColumn("_key", F.md5(F.coalesce(text, F.lit(""))))
-    joined = keyed.join(found.toDF("_key", "_spans"), "_key", "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
+    def step(at: Column, s: Column, piece: Column) -> tuple[Column, Column]:
+        gap = F.concat(F.substring(piece["text"], at - piece["at"] + 1, s["start"] - at), F.lit(mark))
+        return F.greatest(at, s["end"]), F.when(s["start"] >= at, F.array(gap)).otherwise(F.array().cast("array<string>"))
+
+    marked = _bound(
+        _walk(F.col("spans"), step, "array<string>", piece), lambda done: F.concat(F.array_join(done["found"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    )
+    clean = F.when(F.size("spans") > 0, marked).otherwise(text)
+    return found.select(*((clean if c == text_col else F.col("kept")[c]).alias(c) for c in docs.columns))

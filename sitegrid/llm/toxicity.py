@@ -24,7 +24,7 @@ INSULTS = {
     "pathetic": 3.0, "worthless": 3.0, "disgusting": 3.0, "clown": 2.0, "imbecile": 3.0, "bastard": 3.0,
 }
 #: Harmless phrases around a lexicon word.
-EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish", "clownfish", "sore loser")
+EXCEPTIONS = ("trash can", "trash cans", "trash bin", "trash bins", "class clown", "class clowns", "clown fish", "clownfish", "sore loser", "sore losers")
 #: Digits and signs put for letters, and Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = str.maketrans("013457@$авеорсухіјѕαοερντ", "oieastasabeopcyxijsaoepvt")
 #: Characters that end a word.
@@ -58,7 +58,7 @@ class ToxicityModel:
         for phrase in self.exceptions:
             inner = [w for term, w in self.weights.items() if f" {term}" in f" {phrase}"]
             if inner:
-                entries[" " + phrase] = -sum(inner)
+                entries[f" {phrase} "] = -sum(inner)  # whole words only
         for term, weight in entries.items():
             found.add_word(term, weight)
         if entries:
@@ -69,20 +69,22 @@ class ToxicityModel:
         """For each text: weight collected, weight per root of its words, and their number."""
         automaton, rows = self.automaton(), []
         for text in texts:
-            folded = " " + fold(text or "")
+            folded = f" {fold(text or '')} "
             total = sum(weight for _, weight in automaton.iter(folded)) if automaton is not None else 0.0
             n = len(folded.split())
             rows.append((1.0, np.log1p(max(total, 0.0)), np.log1p(n), max(total, 0.0) / np.sqrt(n + 1.0)))
         return np.array(rows, float).reshape(-1, 4)
 
     def score(self, text: Column) -> Column:
-        """Chance that a text is toxic, from 0 to 1; NULL counts as an empty text."""
+        """Chance that a text is toxic, from 0 to 1. NULL, empty and blank texts have none."""
         model = self
 
         @F.pandas_udf("double")
         def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series(1 / (1 + np.exp(-np.clip(model.features(texts) @ np.array(model.coefficients), -30, 30))))
+                features = model.features(texts)
+                chance = 1 / (1 + np.exp(-np.clip(features @ np.array(model.coefficients), -30, 30)))
+                yield pd.Series(np.where(features[:, 2] > 0, chance, 0.0))
 
         return toxicity(text)
 
@@ -179,5 +181,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
-    """Add ``score`` and ``predicted`` (1 if ``score >= threshold``); NULL texts count as empty."""
+    """Add ``score`` and ``predicted`` (1 if ``score >= threshold``); texts without words score 0.
+
+    Input columns with these names are replaced.
+    """
     return docs.withColumn("score", model.score(F.col(text_col))).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
+    """Leave out rows with a score of ``threshold`` or more. The others keep all their columns, whatever these are called."""
+    return docs.where(model.score(F.col(text_col)) < threshold)

@@ -130,3 +130,38 @@ def test_resampling_prefers_the_target(spark):
     chosen = importance.keep_largest(importance.importance_weights(docs, ratios), 0.4)
     picked = [r["doc_id"] for r in chosen.where("selected").collect()]
     assert len(picked) == round(0.4 * len(rows)) and sum(i % 2 for i in picked) > 0.9 * len(picked)
+
+
+def test_ordinary_links_are_no_credentials(spark):
+    """Made-up addresses with a commit hash, a key inside an address, and one next to an assigned secret."""
+    commit, key = "0a1b2c3d4e" * 4, "aB3" * 12
+    texts = [f"see https://git.example.com/c/{commit} there", f"https://x.example.com/ {commit}", f"https://x.example.com/{key}", f"secret: hunter22 https://x.example.com/"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [secrets.KINDS[s["kind"]] for s in r["spans"]] for r in secrets.find_secrets(docs).collect()}
+    assert found == {0: ["hex"], 1: ["hex"], 2: [], 3: ["assign", "endpoint"]}
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
+    assert clean[0] == "see https://git.example.com/c/[secret] there" and clean[2] == texts[2]
+
+
+def test_links_equal_a_comparison_of_all_parts(spark):
+    """Short made-up parts at random places, against every pair of parts."""
+    rng = random.Random(21)
+    parts = ["user: bob", "aB3" * 11, "https://x.io/a", "secret=abcdef", "0a" * 12, KEY_ID]
+    docs = [(i, "".join(f"{rng.choice(parts)} {'. ' * rng.randrange(12)}" for _ in range(rng.randrange(12)))) for i in range(60)]
+    role = dict(zip(secrets.KINDS, ("secret", "identity", "hash", "identity", "secret", "place"), strict=True))
+    needs = {"account": ("secret", "hash"), "key": ("identity", "place"), "endpoint": ("secret",)}
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    weak = {r["doc_id"]: r["weak"] for r in rows.select("doc_id", secrets.weak_spans(F.col("text")).alias("weak")).collect()}
+    for row in secrets.find_secrets(rows, scope=15).collect():
+        everything = [(s["start"], secrets.KINDS[s["kind"]], s["end"]) for s in [*row["strong"], *weak[row["doc_id"]]]]
+        near = lambda p, q: 0 <= q[0] - p[2] <= 15 or 0 <= p[0] - q[2] <= 15
+        want = [p for p in everything if p[1] not in needs or any(role[q[1]] in needs[p[1]] and near(p, q) for q in everything)]
+        assert sorted((s["start"], secrets.KINDS[s["kind"]], s["end"]) for s in row["spans"]) == sorted(want)
+
+
+def test_texts_full_of_secrets_take_time_in_line_with_them(spark):
+    """Twenty thousand made-up hashes in one text, and columns named like the operator's own."""
+    text = ("0a" * 12 + " x ") * 20_000
+    docs = spark.createDataFrame([(1, text, [1], "k"), (2, None, None, None)], "doc_id long, text string, spans array<int>, kept string")
+    out = {r["doc_id"]: tuple(r)[1:] for r in secrets.redact_secrets(docs).collect()}
+    assert out == {1: ("[secret] x " * 20_000, [1], "k"), 2: (None, None, None)}
