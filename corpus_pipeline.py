@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the
 source tables. Its result is written as Parquet and read again before the next stage starts,
-so a lost executor never costs more than the stage at hand.
+so a lost executor never costs more than the stage at hand. Extra columns pass through all stages but the
+last, whatever they are called; ``n_chars`` always tells the length of the text as it is now. NULL and empty texts are
+clean, are never duplicates and hold no words, so they leave when the sources are mixed. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from sitegrid.plans.sizing import work_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model learned from labelled ones takes for toxic."""
     model = queries.fitted_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_documents(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by their source's target, some of them several times."""
-    return mixing.repeat_documents(mixing.mix_sources(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return mixing.mix_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
