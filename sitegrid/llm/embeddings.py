@@ -3,12 +3,13 @@
 A vector's code is the signs of its randomly rotated components; how well the code keeps the
 vector's direction is stored beside it as a correction factor. Code and factor give an
 unbiased estimate of a pair's cosine with a confidence bound. Vectors that agree in a group of
-code bits meet in a bucket; there the bound rules out all but the pairs that need the exact
-cosine, which is then computed in double precision inside tasks, block against block.
+code bits meet in a bucket; what the bound can't rule out there is brought together. Only pairs
+within the bound are then computed exactly, in double precision inside tasks, block against block.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -21,11 +22,14 @@ from ..plans.components import connected_components
 from ..plans.sizing import work_folder
 from .blocks import deal_blocks
 
+CODE_BITS = 512  # at least; short vectors are rotated several times, since the bound narrows with the bits
 BLOCK = 256
+_PAIRS = 1 << 14  # pairs of vectors compared at a time
 MISSED = 1e-4  # chance of missing a pair at the threshold
 BOUND = 4.0  # width of the confidence bound in standard errors
 
 
+@functools.lru_cache(maxsize=16)
 def _rotations(dim: int, count: int, seed: int) -> np.ndarray:
     """``count`` random rotations side by side, ``dim`` by ``dim * count``."""
     rng = np.random.default_rng([seed, dim])
@@ -33,27 +37,26 @@ def _rotations(dim: int, count: int, seed: int) -> np.ndarray:
 
 
 def _encoder(bits: int, tables: int):
-    """An Arrow batch function: each vector's bucket keys, rotated components and factor."""
+    """An Arrow batch function: each vector's bucket keys, rounded components, code and factor."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             vectors = [np.array(v, np.float64) for v in batch["vector"].to_pylist()]
-            keys, turned, factors = [], [], []
+            keys, short, codes, factors = [], [], [], []
             for v in vectors:
                 dim = len(v)
-                if dim not in known:
-                    known[dim] = _rotations(dim, 1, 1), _rotations(dim, -(-bits * tables // dim), 2)
-                rotation, sides = known[dim]
+                turns = -(-CODE_BITS // dim)
+                sides = _rotations(dim, -(-bits * tables // dim), 2)
                 v = v / np.linalg.norm(v)
-                x = v @ rotation
+                x = v @ _rotations(dim, turns, 1)
                 signs = np.packbits((v @ sides)[: bits * tables].reshape(tables, bits) > 0, axis=1)
                 keys.append([f"{dim}.{t}.".encode() + s.tobytes() for t, s in enumerate(signs)])
-                turned.append(np.round(x * 127 / np.abs(x).max()).astype(np.int8).tobytes())
-                factors.append(float(np.abs(x).sum() / math.sqrt(dim)))
+                short.append(np.round(v * 127 / np.abs(v).max()).astype(np.int8).tobytes())
+                codes.append(np.packbits(x > 0).tobytes())
+                factors.append(float(np.abs(x).sum() / math.sqrt(dim) / turns))
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(keys, pa.list_(pa.binary())), pa.array(turned, pa.binary()), pa.array(factors, pa.float64())],
-                ["node", "keys", "turned", "factor"],
+                [batch["node"], pa.array(keys, pa.list_(pa.binary())), pa.array(short, pa.binary()), pa.array(codes, pa.binary()), pa.array(factors, pa.float64())],
+                ["node", "keys", "short", "code", "factor"],
             )
 
     return encode
@@ -78,22 +81,39 @@ def _by_length(block: pa.Table, column: str) -> Iterator[np.ndarray]:
         yield np.flatnonzero(lengths == length)
 
 
+def _within_bound(part: pa.Table, threshold: float) -> np.ndarray:
+    """Which pairs of vectors may have a cosine of ``threshold``, by their codes and factors alone."""
+    factor = part["factor"].to_numpy()
+    x = np.frombuffer(b"".join(part["short"].to_pylist()), np.int8).reshape(len(factor), -1).astype(np.float32)
+    dim, turns = x.shape[1], -(-CODE_BITS // x.shape[1])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    bits = np.frombuffer(b"".join(part["code"].to_pylist()), np.uint8).reshape(len(factor), -1)
+    signs = np.unpackbits(bits, axis=1, count=dim * turns).astype(np.float32) * 2 - 1
+    one_way = signs @ (x @ _rotations(dim, turns, 1).astype(np.float32)).T / (math.sqrt(dim) * turns * factor[:, None])
+    error = BOUND * np.sqrt((1 - factor**2).clip(0) / factor**2 / max(dim - 1, 1) / turns) + 0.02  # and rounding
+    return (one_way + error[:, None] >= threshold) & (one_way.T + error[None, :] >= threshold)
+
+
+def exact_links(x: np.ndarray, wanted: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the ``wanted`` pairs of rows have a cosine of ``threshold``; no other cosine is computed."""
+    linked = np.zeros(wanted.shape, bool)
+    one, other = np.nonzero(np.triu(wanted, 1))
+    for k in range(0, len(one), _PAIRS):
+        a, b = one[k : k + _PAIRS], other[k : k + _PAIRS]
+        linked[a, b] = linked[b, a] = np.einsum("ij,ij->i", x[a], x[b]) >= threshold
+    return linked
+
+
 def _estimator(threshold: float):
     """Join what the estimate can't rule out: each vector with the first one of its cluster."""
 
     def estimate(block: pa.Table) -> pa.Table:
         block = block.take(pa.array(np.unique(block["node"].to_numpy(), return_index=True)[1]))
         a, b = [], []
-        for rows in _by_length(block, "turned"):
+        for rows in _by_length(block, "short"):
             part = block.take(pa.array(rows))
-            node, factor = part["node"].to_numpy(), part["factor"].to_numpy()
-            x = np.frombuffer(b"".join(part["turned"].to_pylist()), np.int8).reshape(len(rows), -1).astype(np.float32)
-            dim = x.shape[1]
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            one_way = (np.where(x > 0, 1, -1) / math.sqrt(dim)).astype(np.float32) @ x.T / factor[:, None]
-            error = BOUND * np.sqrt((1 - factor**2).clip(0) / factor**2 / max(dim - 1, 1)) + 0.02  # and rounding
-            possible = (one_way + error[:, None] >= threshold) & (one_way.T + error[None, :] >= threshold)
-            first = _first_linked(possible)
+            node = part["node"].to_numpy()
+            first = _first_linked(_within_bound(part, threshold))
             moved = np.flatnonzero(first != np.arange(len(rows)))
             a.append(node[moved])
             b.append(node[first[moved]])
@@ -112,10 +132,10 @@ def _measurer(threshold: float):
             ids, copies, place = part["node"].to_numpy(), part["copies"].to_numpy(), part["part"].to_numpy()
             x = np.array(part["vector"].to_pylist(), np.float64)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            linked = x @ x.T >= threshold
-            np.fill_diagonal(linked, False)
+            wanted = _within_bound(part, threshold)
             if part["crossed"][0].as_py():
-                linked &= place[:, None] != place[None, :]
+                wanted &= place[:, None] != place[None, :]
+            linked = exact_links(x, wanted, threshold)
             node.append(ids)
             links.append(linked @ copies)
             to.append(ids[_first_linked(linked)])
@@ -148,15 +168,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     bits = max(8, math.ceil(math.log2(count + 1)) + 2)
     agree = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(MISSED) / math.log(1 - agree))
-    codes = nodes.select("node", "vector").mapInArrow(_encoder(bits, tables), "node bigint, keys array<binary>, turned binary, factor double").checkpoint()
+    codes = nodes.select("node", "vector").mapInArrow(_encoder(bits, tables), "node bigint, keys array<binary>, short binary, code binary, factor double").checkpoint()
     keyed = codes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("bucket"), F.max("node").alias("last")).where("bucket < last")
     members = keyed.join(shared, "key").select("bucket", "node").distinct().checkpoint()
-    near = deal_blocks(members, "bucket", "node", BLOCK).select("cell", "node").distinct().join(codes.select("node", "turned", "factor"), "node")
+    near = deal_blocks(members, "bucket", "node", BLOCK).select("cell", "node").distinct().join(codes.select("node", "short", "code", "factor"), "node")
     clusters = connected_components(near.groupBy("cell").applyInArrow(_estimator(threshold), "a bigint, b bigint"), "a", "b")
 
     clustered = clusters.withColumnsRenamed({"vertex": "node", "component": "cluster"}).checkpoint()
-    dealt = deal_blocks(clustered, "cluster", "node", BLOCK).join(nodes.select("node", "vector", "copies"), "node")
+    dealt = deal_blocks(clustered, "cluster", "node", BLOCK).join(nodes.select("node", "vector", "copies"), "node").join(codes.select("node", "short", "code", "factor"), "node")
     measured = dealt.groupBy("cell", F.col("crossed")).applyInArrow(_measurer(threshold), "node bigint, links bigint, to bigint").checkpoint()
     links = measured.groupBy("node").agg(F.sum("links").alias("links"))
     reached = connected_components(measured.where("node != to"), "node", "to").withColumnRenamed("vertex", "node")
