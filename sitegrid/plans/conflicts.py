@@ -12,6 +12,7 @@ from ..layout import DEFAULT_LAYOUT, PageLayout
 from ..sources.sites import accepted_sites, site_endpoints
 from .history import capture_sequence, ready_captures, validity_spans
 from .roster import is_group_row, parsed_detail_pages, parsed_listing_pages, restrict_to_sites
+from .sizing import work_folder
 from .spans import covered_spans, overlapping_spans
 
 CONFLICTS = (("Budget 2026", "Vendor Work"), ("Capex <Review>", "Vendor Work"))
@@ -19,7 +20,7 @@ CONFLICTS = (("Budget 2026", "Vendor Work"), ("Capex <Review>", "Vendor Work"))
 
 def _spans(present: DataFrame, keys: list[str], sequence: DataFrame) -> DataFrame:
     """From when to when something stood on a page, whatever captures showed it in between."""
-    return validity_spans(present, keys, sequence).withColumnsRenamed({"valid_from": "held_from", "valid_to": "held_to"}).drop("first_seq", "last_seq", "is_current")
+    return validity_spans(present, keys, sequence).withColumnsRenamed({"valid_from": "held_from", "valid_to": "held_to"}).drop("first_seq", "last_seq", "is_current").checkpoint()
 
 
 def conflicting_access(
@@ -33,6 +34,7 @@ def conflicting_access(
     """
     if any(a == b for a, b in conflicts):
         raise ValueError("a category cannot conflict with itself")
+    work_folder(captures.sparkSession, "conflicts")  # ensures a reliable checkpoint folder
     pages = restrict_to_sites(captures, site_endpoints(accepted_sites(site_inputs, layout), layout), layout)
     listings = ready_captures(parsed_listing_pages(pages, layout))
     details = ready_captures(parsed_detail_pages(pages, layout))
@@ -40,14 +42,14 @@ def conflicting_access(
     site = site_of_page(F.col("url"), layout.listing_path, layout.detail_path)
     rows = listings.select("capture_id", site.alias("site_url"), F.explode("rows").alias("row")).where(is_group_row(F.col("row"), layout))
     listed_groups = rows.select("capture_id", "site_url", F.concat("site_url", F.lit(layout.detail_path), "row.row_key").alias("page_url")).distinct()
-    listing_order = capture_sequence(listings)
+    listing_order = capture_sequence(listings).checkpoint()
     listed = _spans(listed_groups.join(listing_order, "capture_id").select("url", "site_url", "page_url", "seq"), ["url", "site_url", "page_url"], listing_order)
 
     names = sorted({name for pair in conflicts for name in pair})
     held_names = F.array_intersect(F.transform("categories", lambda c: c["name"]), F.array(*map(F.lit, names)))
     granted = details.select("capture_id", F.array_distinct("users.uid").alias("uids"), F.explode(held_names).alias("category_name"))
     granted = granted.select("capture_id", F.explode("uids").alias("user_uid"), "category_name").where("user_uid <> ''").distinct()
-    page_order = capture_sequence(details)
+    page_order = capture_sequence(details).checkpoint()
     keys = ["url", "user_uid", "category_name"]
     grants = _spans(granted.join(page_order, "capture_id").select(*keys, "seq"), keys, page_order)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ordering import running_sum
+from .sizing import work_folder
 
 _DAY_US = 86_400_000_000
 
@@ -26,13 +27,14 @@ def covered_spans(spans: DataFrame, keys: Sequence[str], least: int = 1) -> Data
     Each start counts one up and each end one down; the running count of a key is kept in
     ranges of time, so a key with very many spans is spread over tasks.
     """
+    work_folder(spans.sparkSession, "spans")  # ensures a reliable checkpoint folder: each step below reads its rows twice
     starts = _lasting(spans).select(*keys, F.col("held_from").alias("at"), F.lit(1).alias("change"))
     stops = _lasting(spans).where("held_to IS NOT NULL").select(*keys, F.col("held_to").alias("at"), F.lit(-1).alias("change"))
-    changes = starts.unionByName(stops).groupBy(*keys, "at").agg(F.sum("change").alias("change")).where("change <> 0")
+    changes = starts.unionByName(stops).groupBy(*keys, "at").agg(F.sum("change").alias("change")).where("change <> 0").checkpoint()
     counted = running_sum(changes, keys, ["at"], "change", "_now").withColumn("_before", F.col("_now") - F.col("change"))
     begins = (F.col("_now") >= least) & (F.col("_before") < least)
     ends = (F.col("_now") < least) & (F.col("_before") >= least)
-    edges = counted.where(begins | ends).select(*keys, "at", begins.cast("int").alias("_begins"))
+    edges = counted.where(begins | ends).select(*keys, "at", begins.cast("int").alias("_begins")).checkpoint()
     numbered = running_sum(edges, keys, ["at"], "_begins", "_span")
     return numbered.groupBy(*keys, "_span").agg(
         F.min(F.when(F.col("_begins") == 1, F.col("at"))).alias("held_from"), F.max(F.when(F.col("_begins") == 0, F.col("at"))).alias("held_to")
