@@ -19,12 +19,12 @@ from .functions.urls import validate_site_url as validate_site_url_col
 from .layout import DETAIL_MARKER, LISTING_PATH, OUTPUT_NAME, ROW_ID, USERS_ID
 from .operators import captures as cap_ops
 from .operators import elements as el
-from .plans import conflicts, dropped
+from .plans import cleanups, conflicts, crawl_plan, dropped
 from .plans import events as ev
 from .plans import graph
 from .plans import history as hist
 from .plans import reports as rep
-from .plans import live_rosters, replays, retries, reviews, roles, thinning
+from .plans import live_rosters, replays, retries, reviews, roles, suggestions, thinning
 from .plans.roster import Roster, build_roster, keep_latest_captures, roster_tables, roster_union_of
 from .sinks import tables as sink_tables
 from .sinks import workbooks
@@ -74,6 +74,11 @@ def site_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     return site_src.site_endpoints(site_src.accepted_sites(tables.site_inputs(spark, folder)))
 
 
+def suggest_intended_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted sites that whoever typed a rejected address most likely meant."""
+    return suggestions.suggest_intended_sites(tables.site_inputs(spark, folder))
+
+
 # -- captures --------------------------------------------------------------------------------
 def latest_captures(spark: SparkSession, folder: str) -> DataFrame:
     return cap_ops.latest_captures(tables.captures(spark, folder))
@@ -345,6 +350,11 @@ def conflicting_access(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts.conflicting_access(tables.site_inputs(spark, folder), tables.captures(spark, folder))
 
 
+def fewest_groups_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """As few groups as possible that still give each user every category they reach now."""
+    return cleanups.fewest_groups_per_user(user_category_access(spark, folder))
+
+
 def rosters_at_listing_time(spark: SparkSession, folder: str, max_gap: _dt.timedelta = live_rosters.ONE_DAY) -> DataFrame:
     """Every captured listing with the member lists that were read soonest after it."""
     return live_rosters.rosters_at_listing_time(tables.captures(spark, folder), max_gap)
@@ -385,6 +395,12 @@ def replay_crawl_runs(spark: SparkSession, folder: str) -> DataFrame:
     return replays.replay_outcomes(runs, roster)
 
 
+def plan_next_crawl(spark: SparkSession, folder: str, crawlers: int = 8) -> DataFrame:
+    """Every page to fetch next, shared out so that all crawlers finish at about the same time."""
+    roster = _roster(spark, folder)
+    return crawl_plan.plan_next_crawl(roster.sites, roster.groups, tables.capture_events(spark, folder), crawlers)
+
+
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return ev.crawl_coverage(tables.crawl_runs(spark, folder), tables.captures(spark, folder),
                              tables.capture_events(spark, folder))
