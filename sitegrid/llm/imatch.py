@@ -87,6 +87,24 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, F.lit(1.0)).when(F.size(subsets) > 0, equal / F.size(subsets)).otherwise(F.lit(0.0))
 
 
+def range_starts(rows: DataFrame, ranges: int) -> list[int]:
+    """The smallest ``doc_id`` of each of about ``ranges`` ranges of equal size, without the first one's.
+
+    Only ids are dealt out, and each task returns one number.
+    """
+    dealt = rows.select("doc_id").where("doc_id is not null").repartitionByRange(ranges, "doc_id")
+    starts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.min("doc_id").alias("start"))
+    return sorted(r["start"] for r in starts.collect())[1:]
+
+
+def _range_of(value: Column, starts: list[int]) -> Column:
+    """How many of the sorted ``starts`` are not above ``value`` (none for NULL), by halving steps."""
+    sorted_starts = F.from_json(F.lit(str(starts)), "array<bigint>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(starts).bit_length()))), F.lit(0))
+    onward = lambda at, step: (step > 0) & (F.get(sorted_starts, at + step - 1) <= value)
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(onward(at, step), at + step).otherwise(at))
+
+
 def with_next(rows: DataFrame, text: str, derived: dict[str, Column]) -> DataFrame:
     """Add the ``derived`` columns and ``next``, a struct of them and the text of the next document.
 
@@ -95,11 +113,8 @@ def with_next(rows: DataFrame, text: str, derived: dict[str, Column]) -> DataFra
     so rows are shuffled once and a task orders some ranges only.
     """
     columns = [text, *derived]
-    ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [k / ranges for k in range(1, ranges)]
-    bounds = sorted(set(rows.agg(F.percentile_approx("doc_id", shares, 20 * ranges)).first()[0] or []))
-    edges = F.from_json(F.lit(str(bounds)), "array<bigint>")
-    placed = rows.withColumn("_range", F.size(F.filter(edges, lambda b: b < F.col("doc_id")))).withColumn("_hash", F.xxhash64(text))
+    edges = range_starts(rows, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = rows.withColumn("_range", _range_of(F.col("doc_id"), edges)).withColumn("_hash", F.xxhash64(text))
 
     # Of each range the first document, which follows the last one of the range before it.
     first = F.min(F.struct(F.col("doc_id").isNotNull().alias("has_id"), "doc_id", "_hash")).alias("first")

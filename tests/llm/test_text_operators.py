@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import re
@@ -165,3 +166,14 @@ def test_texts_full_of_secrets_take_time_in_line_with_them(spark):
     docs = spark.createDataFrame([(1, text, [1], "k"), (2, None, None, None)], "doc_id long, text string, spans array<int>, kept string")
     out = {r["doc_id"]: tuple(r)[1:] for r in secrets.redact_secrets(docs).collect()}
     assert out == {1: ("[secret] x " * 20_000, [1], "k"), 2: (None, None, None)}
+
+
+def test_documents_fall_into_ranges_by_id(spark):
+    rng = random.Random(4)
+    ids = [None, *rng.sample(range(-(10**12), 10**12), 500)]
+    rows = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    for ranges in (1, 2, 7, 64):
+        starts = imatch.range_starts(rows, ranges)
+        assert len(starts) < ranges and starts == sorted(set(starts) & set(ids[1:]))
+        found = rows.select("doc_id", imatch._range_of(F.col("doc_id"), starts).alias("at")).collect()
+        assert all(r["at"] == (0 if r["doc_id"] is None else bisect.bisect_right(starts, r["doc_id"])) for r in found)
