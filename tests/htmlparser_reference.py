@@ -1,36 +1,19 @@
-"""Reference page scanner on the standard library's ``html.parser``, for tests.
+"""Plain page reader for tests: build the whole tree of a page, then look through it.
 
-The library's scanner reads tokens with its own loop; this one lets ``html.parser`` do the
-tokenising and applies the same matching rules, so the two can be compared page by page.
+The library matches elements while it reads and never holds a tree, so the two agree only if both
+nest a page in the same way.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
+from xml.etree.ElementTree import HTML_EMPTY
 
-VOID_TAGS = frozenset(
-    ("area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "meta", "param",
-     "source", "track", "wbr")
-)
-RAW_TEXT_TAGS = frozenset(("script", "style"))
-# Elements that close when a sibling of the same kind opens (td and th are one kind).
-SIBLING_KIND = {"td": "cell", "th": "cell", "tr": "tr", "option": "option", "li": "li", "p": "p"}
-# The implicit close above does not reach outside these elements.
-SCOPE_TAGS = frozenset(("table", "ul", "ol"))
-OPTION_SCOPE_TAGS = SCOPE_TAGS | {"select", "datalist"}
-
-
-@dataclass(frozen=True)
-class Selector:
-    """What to collect from a page.
-
-    An element matches when its ``attr`` attribute equals ``value`` exactly (any element
-    when ``attr`` is None) and, unless ``tag`` is None, its tag is ``tag``. With
-    ``exists_only`` the result is whether any element matches. With ``child_tag`` every matched element also lists its descendant
-    elements of that tag. With ``first_only`` only the first match (in document order)
-    is kept.
-    """
+
+class Selector(NamedTuple):
+    """Elements to collect, by tag and by one attribute; None stands for any."""
 
     name: str
     tag: str | None
@@ -41,146 +24,98 @@ class Selector:
     exists_only: bool = False
 
 
-class _Scanner(HTMLParser):
-    def __init__(self, selectors: tuple[Selector, ...]):
-        super().__init__(convert_charrefs=True)
-        self.selectors = selectors
-        self.results: list = [False if s.exists_only else [] for s in selectors]
-        # Each open element: [tag, records it opened, containers it opened].
-        self.stack: list[list] = []
-        self.open_texts: list[list] = []
-        self.open_containers: list[tuple[str, dict]] = []
-        self.pending: list[str] = []
-        self.in_raw = False
-        self.template_depth = 0
-
-    # -- text --------------------------------------------------------------------
-    def _flush(self) -> None:
-        if self.pending:
-            text = self.pending[0] if len(self.pending) == 1 else "".join(self.pending)
-            self.pending.clear()
-            for texts in self.open_texts:
-                texts.append(text)
+class Node:
+    def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None):
+        self.tag, self.attrs, self.parent = tag, attrs, parent
+        self.content: list[Node | str] = []
+
+    def upwards(self) -> Iterator[Node]:
+        """This element and those around it, without the page itself."""
+        node = self
+        while node.parent is not None:
+            yield node
+            node = node.parent
+
+    def below(self) -> Iterator[Node | str]:
+        """Elements and texts inside, in reading order; templates are not part of the page."""
+        for item in self.content:
+            if isinstance(item, str):
+                yield item
+            elif item.tag != "template":
+                yield item
+                yield from item.below()
+
+    def elements(self, tag: str | None = None) -> list[Node]:
+        return [n for n in self.below() if isinstance(n, Node) and tag in (None, n.tag)]
+
+    def found(self) -> dict:
+        return {"attrs": self.attrs, "texts": [t for t in self.below() if isinstance(t, str)]}
+
+
+def _ended_by(tag: str, inside: Node) -> Node | None:
+    """The open element that ends where ``tag`` starts: cells end cells, rows end rows, and so on."""
+    alike = ("td", "th") if tag in ("td", "th") else (tag,)
+    if alike[0] not in ("td", "tr", "li", "p", "option"):
+        return None
+    borders = ["table", "ul", "ol"] + ["select", "datalist"] * (tag == "option")
+    nearest = next((n for n in inside.upwards() if n.tag in alike or n.tag in borders), None)
+    return nearest if nearest and nearest.tag in alike else None
+
+
+class _Builder(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.page = self.inside = Node("", {}, None)
+        self.joins = False  # whether the next text continues the last one
 
     def handle_data(self, data: str) -> None:
-        if not self.in_raw and not self.template_depth and self.open_texts:
-            self.pending.append(data)
-
-    def handle_comment(self, data: str) -> None:
-        self._flush()
-
-    def handle_decl(self, decl: str) -> None:
-        self._flush()
-
-    def unknown_decl(self, data: str) -> None:
-        self._flush()
-
-    def handle_pi(self, data: str) -> None:
-        self._flush()
-
-    # -- structure ---------------------------------------------------------------
-    def _pop_to(self, index: int) -> None:
-        while len(self.stack) > index:
-            _, n_texts, n_containers = self.stack.pop()
-            if n_texts:
-                del self.open_texts[-n_texts:]
-            if n_containers:
-                del self.open_containers[-n_containers:]
-
-    def _close_sibling(self, kind: str) -> None:
-        scope = OPTION_SCOPE_TAGS if kind == "option" else SCOPE_TAGS
-        for j in range(len(self.stack) - 1, -1, -1):
-            open_tag = self.stack[j][0]
-            if SIBLING_KIND.get(open_tag) == kind:
-                self._pop_to(j)
-                return
-            if open_tag in scope:
-                return
+        if self.inside.tag in ("script", "style"):
+            return
+        if self.joins:
+            data = self.inside.content.pop() + data
+        self.inside.content.append(data)
+        self.joins = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        self._flush()
-        if self.template_depth:
-            if tag == "template":
-                self.template_depth += 1
+        self.joins = False
+        in_template = any(n.tag == "template" for n in self.inside.upwards())
+        if in_template and tag != "template":
             return
-        if tag == "template":
-            self.template_depth = 1
-            return
-        kind = SIBLING_KIND.get(tag)
-        if kind is not None and self.stack:
-            self._close_sibling(kind)
-        amap: dict[str, str] = {}
-        for key, val in attrs:
-            if key not in amap:
-                amap[key] = "" if val is None else val
-        is_void = tag in VOID_TAGS
-        n_texts = 0
-        # Descendants of open containers come first: an element is not its own child.
-        for child_tag, record in self.open_containers:
-            if child_tag == tag:
-                child = {"attrs": amap, "texts": []}
-                record["children"].append(child)
-                if not is_void:
-                    self.open_texts.append(child["texts"])
-                    n_texts += 1
-        n_containers = 0
-        for i, sel in enumerate(self.selectors):
-            if (sel.tag is not None and sel.tag != tag) or (
-                sel.attr is not None and amap.get(sel.attr) != sel.value
-            ):
-                continue
-            if sel.exists_only:
-                self.results[i] = True
-                continue
-            found = self.results[i]
-            if sel.first_only and found:
-                continue
-            record = {"attrs": amap, "texts": [], "children": [] if sel.child_tag else None}
-            found.append(record)
-            if not is_void:
-                self.open_texts.append(record["texts"])
-                n_texts += 1
-                if sel.child_tag:
-                    self.open_containers.append((sel.child_tag, record))
-                    n_containers += 1
-        if tag in RAW_TEXT_TAGS:
-            self.in_raw = True
-        if not is_void:
-            self.stack.append([tag, n_texts, n_containers])
+        ended = None if tag == "template" else _ended_by(tag, self.inside)
+        if ended:
+            self.inside = ended.parent
+        node = Node(tag, {k: v or "" for k, v in reversed(attrs)}, self.inside)  # of repeated attributes the first counts
+        self.inside.content.append(node)
+        if tag not in HTML_EMPTY:
+            self.inside = node
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        # As in a browser, "/>" does not close a non-void element. The tokenizer does not
-        # switch to raw text after a self-closed script or style, so neither do we.
-        self.handle_starttag(tag, attrs)
-        if tag in RAW_TEXT_TAGS:
+        self.handle_starttag(tag, attrs)  # "/>" closes nothing in HTML
+        if tag in ("script", "style"):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        self._flush()
-        if self.template_depth:
-            if tag == "template":
-                self.template_depth -= 1
-            return
-        if tag in RAW_TEXT_TAGS:
-            self.in_raw = False
-        for j in range(len(self.stack) - 1, -1, -1):
-            if self.stack[j][0] == tag:
-                self._pop_to(j)
-                return
+        self.joins = False
+        in_template = any(n.tag == "template" for n in self.inside.upwards())
+        closed = next((n for n in self.inside.upwards() if n.tag == tag), None)
+        if closed and (tag == "template" or not in_template):
+            self.inside = closed.parent
+
+    def _interrupt(self, _: str) -> None:
+        self.joins = False
 
-    def finish(self) -> list:
-        self.close()
-        self._flush()
-        self._pop_to(0)
-        return self.results
+    handle_comment = handle_decl = handle_pi = unknown_decl = _interrupt
 
 
 def scan_page(html: str, selectors: tuple[Selector, ...]) -> list:
-    """Match ``selectors`` against one document; one result per selector.
-
-    A result is a bool for an ``exists_only`` selector, else a list of
-    ``{"attrs": dict, "texts": list[str], "children": list | None}`` in document order.
-    """
-    scanner = _Scanner(selectors)
-    scanner.feed(html)
-    return scanner.finish()
+    """For each selector its elements in reading order, or whether there is one."""
+    builder = _Builder()
+    builder.feed(html)
+    builder.close()
+    everything, results = builder.page.elements(), []
+    for s in selectors:
+        nodes = [n for n in everything if s.tag in (None, n.tag) and (s.attr is None or n.attrs.get(s.attr) == s.value)]
+        children = lambda n, tag=s.child_tag: [c.found() for c in n.elements(tag)] if tag else None
+        matches = [{**n.found(), "children": children(n)} for n in (nodes[:1] if s.first_only else nodes)]
+        results.append(bool(nodes) if s.exists_only else matches)
+    return results
