@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from sitegrid import jobs
+from sitegrid.functions.htmlscan import Selector
+from sitegrid.operators import elements
 
 from . import htmlparser_reference as ref
 from .roster_bruteforce import USERS
@@ -76,3 +79,13 @@ def test_page_jobs(spark, data_root, name):
         ads[pid] = _compact(ad[0]["texts"]) if ad else None
     assert sorted(tuple(r) for r in jobs.page_links(spark, folder).collect()) == sorted(links, key=lambda r: (r[0], r[1]))
     assert {r.page_id: r.ad_text for r in jobs.first_ad_block(spark, folder).collect()} == ads
+
+
+def test_few_pages_are_matched_at_a_time():
+    matcher = elements._matcher((Selector("cells", "td", None),)).func
+    small, large = "<td>a</td>", "<td>b</td>" + " " * elements.CHARS_AT_ONCE
+    pages = [small] * (elements.PAGES_AT_ONCE + 1) + [large, None, large, small]
+    parts = list(matcher(iter([pa.array(pages), pa.array([small])])))
+    assert [len(part) for part in parts] == [elements.PAGES_AT_ONCE, 2, 2, 1, 1]
+    texts = [row["cells"] and row["cells"][0]["texts"] for part in parts for row in part.to_pylist()]
+    assert texts == [page and [page[4]] for page in [*pages, small]]
