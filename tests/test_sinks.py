@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sitegrid.layout import TABLE_SCHEMAS
 from sitegrid.sinks.tables import write_tables, write_versioned
-from sitegrid.sinks.workbooks import export_workbooks
+from sitegrid.sinks.workbooks import _unpack, export_workbooks
 from sitegrid.sinks.xlsx import build_workbook, read_workbook
 
 
@@ -107,3 +108,9 @@ def test_publish_is_all_or_nothing(spark):
     assert spark.read.parquet(f"{final}/b").count() == 3
     with pytest.raises(FileExistsError):
         publish_tables({"a": good}, out, "run-1")  # an existing run is never replaced
+
+
+def test_one_workbook_is_unpacked_at_a_time():
+    books = [build_workbook({"Users": [(1, 1, text)]}, ["Users"]) for text in ("a", "b")]
+    parts = list(_unpack(iter([pd.DataFrame({"site_url": ["s1", "s2"], "workbook": books})])))
+    assert [part.to_numpy().tolist() for part in parts] == [[["s1", "Users", 1, 1, "a"]], [["s2", "Users", 1, 1, "b"]]]
