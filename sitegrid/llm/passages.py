@@ -2,10 +2,10 @@
 
 Two passages as similar as asked for always share a run of some words without any edit. Of every
 window of word runs half as long, the one with the smallest hash is kept as a seed, so each such
-shared run has the same seed in both texts. A second hash does the same for runs as long as a
-passage: whoever shares such a seed holds a whole passage, so copies of mere parts cannot stand
-between two full ones. Documents that hold the same seed are linked, and the surroundings of their
-seeds are compared exactly.
+shared run has the same seed in both texts. Each document is first compared with two of those that
+hold the same seed. Seeds that lie in none of the passages found so are then held against all other
+documents with the seed, block against block inside tasks, so that no pair is written as a row
+unless it shares a passage.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.sizing import broadcast_if_small, work_folder
-from .shingles import SHINGLE_WORDS, shingle_hashes, slices, word_hashes
+from .shingles import SHINGLE_WORDS, mix, shingle_hashes, slices, word_hashes
 
 PASSAGE_WORDS = 50
-SPARE_WORDS = 6  # words beyond a passage's least length from which on each full copy has a long seed
 DRIFT = 32  # words by which neighbouring seeds of one passage may shift against each other
+BLOCK_PLACES = 1000  # places of one seed that are held against as many others at a time
+WHOLE = 1 << 28  # more shingles than any text has
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -89,17 +92,14 @@ def _seeds(words: np.ndarray, first: np.ndarray, long: np.ndarray, size: int, wi
     return owner, padded[at].view(np.int64), (at - origin[owner] - 1).astype(np.int32)
 
 
-def _seed_maker(passage_words: int, run_words: int):
-    size = (run_words + 1) // 2
-    kinds = ((size, run_words - size + 1), (passage_words, SPARE_WORDS + 1))
-
+def _seed_maker(passage_words: int, run_words: int, size: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, first = word_hashes(batch["text"])
             long = np.flatnonzero(np.diff(first) >= passage_words)
             if not len(long):
                 continue
-            owner, seed, place = (np.concatenate(c) for c in zip(*(_seeds(words, first, long, *kind) for kind in kinds), strict=True))
+            owner, seed, place = _seeds(words, first, long, size, run_words - size + 1)
             # One row for each seed of a text, with all its places.
             order = np.lexsort((place, seed, owner))
             owner, seed, place = owner[order], seed[order], place[order]
@@ -200,6 +200,157 @@ def _verifier(width: int, percent: int):
     return verify
 
 
+def _runs(near: list[np.ndarray], at: np.ndarray, run: int, spare: int) -> np.ndarray:
+    """For each text a hash of every run of ``run`` shingles that begins at most ``spare`` before its place ``at``."""
+    around = np.stack([np.pad(x, (spare, spare + run))[i : i + spare + run] for x, i in zip(near, at, strict=True)])
+    hashes = np.zeros((len(near), spare + 1), np.uint64)
+    for k in range(run):
+        hashes = mix(hashes + around[:, k : k + spare + 1])
+    return hashes
+
+
+def _may_share(own: np.ndarray, held: np.ndarray, at: int, width: int, percent: int) -> np.ndarray:
+    """Rows of ``held`` that leave room for a passage of ``width`` shingles or more of ``own`` around ``at``.
+
+    A passage begins and ends with a shingle that is held.
+
+    ``percent`` of a passage's different shingles must be held. Shingles that recur count once on
+    either side of ``at`` if held, and once in all if not, so no passage is ruled out. Where held
+    shingles resume after others, the other text is edited too, which takes four shingles or more
+    from it as well (see ``unedited_run``), unless they recur.
+    """
+    if len(own) < width:
+        return np.zeros(len(held), bool)
+    each = percent / (100 - percent) if percent < 100 else len(own) + 1.0
+    new = np.zeros(len(own), np.float32)
+    new[at + np.unique(own[at:], return_index=True)[1]] = 1
+    new[at - 1 - np.unique(own[:at][::-1], return_index=True)[1]] = 1
+    lost = new * np.float32(each)
+    lost[:at][np.isin(own[:at], own[at:])] = 0
+    edit = np.zeros(held.shape, np.float32)
+    if lost.all():
+        edit[:, 1:] = (SHINGLE_WORDS - 1) * each * (held[:, 1:] & ~held[:, :-1])
+    gain = np.zeros((len(held), len(own) + 1), np.float32)
+    np.cumsum(np.where(held, new, -lost) - edit, 1, out=gain[:, 1:])
+    # What was taken off where they resume does not count for a passage that begins there.
+    lowest = np.minimum.accumulate(np.where(held[:, : at + 1], gain[:, : at + 1] - edit[:, : at + 1], np.inf), 1)
+    ends = np.arange(max(at + 1, width), gain.shape[1])
+    return (held[:, ends - 1] & (gain[:, ends] - lowest[:, np.minimum(at, ends - width)] > -1e-2)).any(1)
+
+
+def _meeter(width: int, percent: int, run: int, spare: int):
+    """Finds, for each open place of a seed, the earlier document that shares most of a passage there."""
+
+    def meet(cell: pa.Table) -> pa.Table:
+        rank = pc.rank(cell["doc_id"], tiebreaker="dense").to_numpy()
+        seed, is_open, at = (cell[c].to_numpy() for c in ("seed", "open", "at"))
+        near = [np.frombuffer(x, np.uint32) for x in cell["near"].to_pylist()]
+        runs = _runs(near, at, run, spare)
+        # Shingles are numbered, so that looking one up is reading a place of an array; 0 fills up short texts.
+        values, number = np.unique(np.concatenate(near), return_inverse=True)
+        sizes = np.array([len(x) for x in near])
+        codes = np.zeros((len(near), sizes.max()), np.int32)
+        codes[np.arange(codes.shape[1]) < sizes[:, None]] = number + 1
+        column = np.zeros(len(values) + 1, np.int32)
+        order, met = np.lexsort((rank, seed)), []
+        for group in np.split(order, np.flatnonzero(np.diff(seed[order])) + 1):
+            others = group[~is_open[group]]
+            for i in group[is_open[group]]:
+                able = others[: np.searchsorted(rank[others], rank[i])]
+                able = able[(runs[able] == runs[i]).any(1)]
+                if not len(able):
+                    continue
+                own = codes[i, : len(near[i])]
+                column[own] = np.arange(1, len(own) + 1)
+                held = np.zeros((len(able), len(own) + 1), bool)
+                np.put_along_axis(held, column[codes[able]], True, 1)
+                held = held[:, column[own]]
+                column[own] = 0
+                likely = np.flatnonzero(_may_share(near[i], held, at[i], width, percent))
+                for j in able[likely[np.argsort(-held[likely].sum(1), kind="stable")]]:
+                    if any(start <= at[i] < end for start, end, *_ in common_passages(near[i], near[j], width, percent)):
+                        met.append((i, j))
+                        break
+        own, source = (pa.array([pair[k] for pair in met], pa.int64()) for k in (0, 1))
+        ids = cell["doc_id"].combine_chunks()
+        return pa.table({"doc_id": ids.take(own), "source_id": ids.take(source)})
+
+    return meet
+
+
+def _compare(rows: DataFrame, regions: DataFrame, width: int, percent: int) -> DataFrame:
+    """The passages that two documents share in the given ``regions``: shingles ``lo`` to ``hi`` and ``other_lo`` to ``other_hi``."""
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    texts = _shingled(rows, regions.select("doc_id").union(regions.select("source_id")))
+    pairs = regions.join(texts, "doc_id").withColumn("own", _cut("lo", "hi")).drop("shingles")
+    pairs = pairs.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id").select(
+        "doc_id", "source_id", "own", _cut("other_lo", "other_hi").alias("other"), "lo", "other_lo"
+    )
+    return pairs.mapInArrow(
+        _verifier(width, percent),
+        f"doc_id {kind}, start bigint, end bigint, source_id {kind}, source_start bigint, source_end bigint, similarity double",
+    )
+
+
+def _shingled(rows: DataFrame, needed: DataFrame) -> DataFrame:
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    some = rows.join(broadcast_if_small(needed.distinct(), 1_000_000), "doc_id", "left_semi")
+    return some.mapInArrow(_shingle_bytes, f"doc_id {kind}, shingles binary")
+
+
+def _cut(lo: str, hi: str) -> Column:
+    return F.substring(F.col("shingles"), (4 * F.col(lo) + 1).cast("int"), (4 * (F.col(hi) - F.col(lo) + 1)).cast("int"))
+
+
+def _all_places(place: str, again: str) -> Column:
+    return F.explode(F.concat(F.array(place), F.coalesce(again, F.array().cast("array<int>"))))
+
+
+def _other_sources(rows: DataFrame, held: DataFrame, found: DataFrame, passage_words: int, percent: int, size: int) -> DataFrame:
+    """Pairs ``doc_id, source_id`` that share a passage around a seed that lies in none of the passages ``found``.
+
+    ``held`` has the holders of each seed but the first, which stands beside them.
+    """
+    width, kind = passage_words - SHINGLE_WORDS + 1, rows.schema["doc_id"].dataType.simpleString()
+    run = unedited_run(width, percent)
+    # The first two places of a seed that a document was compared with may be all there are.
+    left = held.where("rank > 3 or first_again is not null or before_again").select("seed", "rank", "doc_id", _all_places("place", "again").alias("place"))
+    spans = found.select(F.col("doc_id").alias("_doc"), "start", "end")
+    covered = (F.col("doc_id") == F.col("_doc")) & (F.col("start") <= F.col("place")) & (F.col("place") + size <= F.col("end"))
+    left = left.join(spans, covered, "left_anti").checkpoint()
+
+    parts = lambda n: F.ceil(n / BLOCK_PLACES).cast("int")
+    groups = left.groupBy("seed").agg(parts(F.count(F.lit(1))).alias("own_parts"), parts(F.max("rank")).alias("parts"), F.max("doc_id").alias("last"))
+    groups = groups.checkpoint()
+    few = broadcast_if_small(groups, 1_000_000)
+    later = held.join(few, "seed").where("doc_id < last")
+    holders = later.select("seed", "doc_id", _all_places("place", "again").alias("place")).union(
+        held.where("rank = 2").join(few, "seed").select("seed", "first.doc_id", _all_places("first.place", "first_again").alias("place"))
+    )
+    places = left.select("seed", "doc_id", "place", F.lit(True).alias("open")).union(holders.select("*", F.lit(False))).checkpoint()
+    lo = F.greatest(F.lit(0), F.col("place") - passage_words)
+    near = places.join(_shingled(rows, places.select("doc_id")), "doc_id").withColumns({"lo": lo, "hi": F.col("place") + passage_words + size})
+    near = near.select("seed", "open", "doc_id", (F.col("place") - F.col("lo")).cast("int").alias("at"), _cut("lo", "hi").alias("near"))
+    # Documents with the same surroundings of a seed stand for each other as sources.
+    sources = near.where("not open").groupBy("seed", "near", "at").agg(F.min("doc_id").alias("doc_id"))
+    near = near.where("open").unionByName(sources.withColumn("open", F.lit(False))).join(few, "seed")
+
+    # Every open place meets every source in one cell; seeds with few places share cells.
+    part = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    near = near.withColumn("own_part", F.explode(F.when(F.col("open"), F.array(part("own_parts"))).otherwise(every("own_parts"))))
+    near = near.withColumn("part", F.explode(F.when(F.col("open"), every("parts")).otherwise(F.array(part("parts")))))
+    together = F.pmod(F.xxhash64("seed"), F.lit(max(1, groups.count() // 20)))
+    cell = F.when((F.col("parts") == 1) & (F.col("own_parts") == 1), together).otherwise(F.xxhash64("seed", "own_part", "part"))
+    # The rows are few for the work in them, so they are spread over all tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = near.select("seed", "open", "doc_id", "at", "near", cell.alias("cell")).repartition(tasks, "cell")
+    met = dealt.groupBy("cell").applyInArrow(
+        _meeter(width, percent, run, run + SHINGLE_WORDS - 1 - size), f"doc_id {kind}, source_id {kind}"
+    )
+    return met.distinct()
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage_words: int = PASSAGE_WORDS, percent: int = 75) -> DataFrame:
     """Passages of at least ``passage_words`` words that also stand in a document with a smaller id.
 
@@ -207,8 +358,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     positions, ends exclusive) and ``similarity``, the Jaccard similarity of the two passages'
     shingles, at least ``percent``. A passage that many documents share is reported once for each
     of them, against the first one unless a later one holds more of it, so rows grow with the
-    documents and not with their pairs. An unedited copy of ``SPARE_WORDS`` words more than
-    ``passage_words`` is found whatever else holds parts of it. NULL, empty and short texts and rows without an id are
+    documents and not with their pairs. Whichever earlier document holds a passage, it is reported
+    unless the runs of words that both share lie in passages reported already. NULL, empty and short texts and rows without an id are
     never reported.
     """
     work_folder(docs.sparkSession, "passages")  # ensures a reliable checkpoint folder
@@ -216,35 +367,34 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     kind = rows.schema["doc_id"].dataType.simpleString()
     run_words = unedited_run(width, percent) + SHINGLE_WORDS - 1
-    seeds = rows.mapInArrow(_seed_maker(passage_words, run_words), f"doc_id {kind}, seed bigint, place int, again array<int>")
+    size = (run_words + 1) // 2
+    seeds = rows.mapInArrow(_seed_maker(passage_words, run_words, size), f"doc_id {kind}, seed bigint, place int, again array<int>")
 
-    # The first holder of a short seed may have less of a passage than a later one, so the one just before counts too.
+    # The first holder of a seed may have less of a passage than a later one, so the one just before counts too.
     holders, holder = Window.partitionBy("seed").orderBy("doc_id"), F.struct("doc_id", "place")
-    linked = seeds.select(
-        "doc_id", "place", "again", F.first(holder).over(holders.rowsBetween(Window.unboundedPreceding, 0)).alias("first"), F.lag(holder).over(holders).alias("before")
-    ).where("first.doc_id < doc_id")
-    links = linked.select("doc_id", "place", "again", F.explode(F.array_distinct(F.array("first", "before"))).alias("source")).where("source.doc_id < doc_id")
-    links = links.select("doc_id", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("at"), F.explode(F.concat(F.array("place"), F.coalesce("again", F.array().cast("array<int>")))).alias("place"))
+    so_far = holders.rowsBetween(Window.unboundedPreceding, 0)
+    held = seeds.select(
+        "seed", "doc_id", "place", "again", F.row_number().over(holders).alias("rank"), F.first(holder).over(so_far).alias("first"),
+        F.first("again").over(so_far).alias("first_again"), F.lag(holder).over(holders).alias("before"), F.lag(F.col("again").isNotNull()).over(holders).alias("before_again"),
+    ).where("rank > 1").persist(StorageLevel.MEMORY_AND_DISK)
+    links = held.select("doc_id", "place", "again", F.explode(F.array_distinct(F.array("first", "before"))).alias("source")).where("source.doc_id < doc_id")
+    links = links.select("doc_id", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("at"), _all_places("place", "again").alias("place"))
     met = links.groupBy("doc_id", "source_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.min("place").alias("lo"), F.max("place").alias("hi"))
     shifts = Window.partitionBy("doc_id", "source_id").orderBy("shift")
     apart = met.withColumn("apart", F.coalesce((F.col("shift") - F.lag("shift").over(shifts) > DRIFT).cast("int"), F.lit(0)))
     regions = apart.withColumn("region", F.sum("apart").over(shifts)).groupBy("doc_id", "source_id", "region").agg(
-        F.greatest(F.lit(0), F.min("lo") - passage_words).alias("lo"), (F.max("hi") + passage_words + SPARE_WORDS).alias("hi"), F.min("shift").alias("least"), F.max("shift").alias("most")
+        F.greatest(F.lit(0), F.min("lo") - passage_words).alias("lo"), (F.max("hi") + passage_words + size).alias("hi"), F.min("shift").alias("least"), F.max("shift").alias("most")
+    )
+    regions = regions.select(
+        "doc_id", "source_id", "lo", "hi", F.greatest(F.lit(0), F.col("lo") - F.col("most") - DRIFT).alias("other_lo"), (F.col("hi") - F.col("least") + DRIFT).alias("other_hi")
     ).checkpoint()
+    found = _compare(rows, regions, width, percent).checkpoint()
 
-    needed = regions.select("doc_id").union(regions.select("source_id")).distinct()
-    texts = rows.join(broadcast_if_small(needed, 1_000_000), "doc_id", "left_semi").mapInArrow(_shingle_bytes, f"doc_id {kind}, shingles binary")
-    cut = lambda lo, hi: F.substring(F.col("shingles"), (4 * lo + 1).cast("int"), (4 * (hi - lo + 1)).cast("int"))
-    other_lo = F.greatest(F.lit(0), F.col("lo") - F.col("most") - DRIFT)
-    other_hi = F.col("hi") - F.col("least") + DRIFT
-    pairs = regions.join(texts, "doc_id").withColumn("own", cut(F.col("lo"), F.col("hi"))).drop("shingles")
-    pairs = pairs.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id").select(
-        "doc_id", "source_id", "own", cut(other_lo, other_hi).alias("other"), "lo", other_lo.alias("other_lo")
-    )
-    found = pairs.mapInArrow(
-        _verifier(width, percent),
-        f"doc_id {kind}, start bigint, end bigint, source_id {kind}, source_start bigint, source_end bigint, similarity double",
-    )
+    others = _other_sources(rows, held, found, passage_words, percent, size)
+    whole = {"lo": F.lit(0), "hi": F.lit(WHOLE), "other_lo": F.lit(0), "other_hi": F.lit(WHOLE)}
+    others = others.withColumns(whole).checkpoint()
+    held.unpersist()
+    found = found.union(_compare(rows, others, width, percent))
     # Of passages that lie within each other the longest is reported, and of equal ones the first source's.
     wider = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start").rowsBetween(Window.unboundedPreceding, -1)
     return found.withColumn("_reach", F.max("end").over(wider)).where("_reach is null or _reach < end").drop("_reach")

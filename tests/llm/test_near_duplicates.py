@@ -171,6 +171,22 @@ def test_partial_copies_never_stand_between_full_ones(spark):
     assert {r["doc_id"] for r in found} == {doc for doc, _ in want}
 
 
+def test_any_earlier_holder_of_a_passage_is_found(spark):
+    """An edited copy whose only full source stands between holders of mere parts, and one whose source has its opening twice."""
+    rng = random.Random(14)
+    rows, want = [], set()
+    for k in range(0, 300, 10):
+        shared = _words(rng, 52)
+        head, tail, edited = shared[:30], shared[22:], shared[:26] + ["edit"] + shared[27:]
+        parts = [head, tail, shared, head, tail, head, tail, edited]
+        rows += [(k + i, " ".join(_words(rng, 60) + part + _words(rng, 60))) for i, part in enumerate(parts)]
+        want.add((k + 7, k + 2))
+    twice = _words(rng, 55)
+    rows += [(1000, " ".join(twice[:25] + _words(rng, 150) + twice)), (1001, " ".join(_words(rng, 60) + twice + _words(rng, 60)))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == want | {(1001, 1000)}
+
+
 def test_each_occurrence_within_a_document_is_found(spark):
     rng = random.Random(11)
     shared = _words(rng, 60)
