@@ -1,7 +1,9 @@
 """Alarms for group pages that a listing names but no crawler has captured in time.
 
-Each page has a small state: the newest capture of it, and the listings that still wait for one. A
-timer on the stream's own clock, the time at which captures are stored, raises the alarm when the first wait is over.
+Of each page the newest capture is kept, and the listings that still wait for one. Pages are dealt by
+their address to a fixed number of groups with a state each, since a call for every page costs far more than the
+work in it. A timer on the stream's own clock, the time at which captures are stored, raises the alarms of a group
+when its first wait is over.
 """
 
 from __future__ import annotations
@@ -16,64 +18,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.text import element_attr
 from ..functions.urls import is_login_page, requested_group_uid, site_of_page
 from ..layout import DEFAULT_LAYOUT, PageLayout
-from ..operators.elements import grid_rows_column, match_html
+from ..operators.elements import match_html
 from ..plans.roster import is_group_row, listing_selectors
 
 ONE_DAY = _dt.timedelta(hours=24)
 ALARMS_DDL = "url string, site_url string, group_uid string, listing_capture_id bigint, due_at timestamp"
-_STATE = "newest bigint, alarmed boolean, due array<bigint>, listing array<bigint>"
+PAGE_GROUPS = 4096  # groups of pages with a state each; a stream's checkpoint holds for one number only
+# Pages with their newest capture, and the waits for them: index of the page, capture of the listing, end of the wait.
+_STATE = "url array<string>, newest array<bigint>, page array<bigint>, listing array<bigint>, due array<bigint>"
+_ALARMED = np.iinfo(np.int64).max  # stands for the newest capture once the alarm is raised, so no listing waits any more
 
 
 def page_requests(captures: DataFrame, wait: _dt.timedelta, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """``stored_at, url, capture_id, at, due``: group pages asked for by listings, and captures of group pages.
+    """``stored_at, url, capture_id, asked, at``: group pages asked for by listings, and captures of group pages.
 
-    ``due`` is when a page asked for must be there, and NULL for a capture; both are epoch microseconds.
+    ``at`` is when a page that is ``asked`` for must be there, or when the capture was stored, in epoch microseconds.
     """
     url = F.col("url")
     is_listing = url.endswith(layout.listing_path) & ~is_login_page(F.col("final_url"), layout.login_host)
     read = captures.select("url", "capture_id", "stored_at", match_html(F.when(is_listing, F.col("html")), listing_selectors(layout)).alias("m"))
     site = site_of_page(url, layout.listing_path, layout.detail_path)
-    listed = F.filter(grid_rows_column(F.col("m.rows")), lambda row: is_group_row(row, layout))
-    asked = F.transform(listed, lambda row: F.concat(site, F.lit(layout.detail_path), row["row_key"]))
-    at = F.unix_micros("stored_at")
-    due = F.when(url.endswith(layout.listing_path), at + int(wait.total_seconds() * 1_000_000))
-    pages = F.when(url.endswith(layout.listing_path), F.array_distinct(asked)).when(url.contains(layout.detail_path), F.array(url))
-    return read.select("stored_at", F.explode(pages).alias("url"), "capture_id", at.alias("at"), due.alias("due"))
-
-
-def _unmet(due: np.ndarray, listing: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether no capture with a higher id than the listing's was stored by the time it was due."""
-    order = np.argsort(ids)
-    earliest = np.append(np.minimum.accumulate(at[order][::-1])[::-1], np.iinfo(np.int64).max)
-    return earliest[np.searchsorted(ids[order], listing, side="right")] > due
-
-
-def _watch_page(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest, alarmed, due, listing = state.get if state.exists else (-1, False, [], [])
-    due, listing = np.array(due, np.int64), np.array(listing, np.int64)
-    if alarmed:
-        return
+    # Only the number of cells counts here, so their texts are not put together.
+    rows = F.transform("m.rows", lambda row: F.struct(element_attr(row["attrs"], "rowid").alias("row_key"), row["children"].alias("cells")))
+    listed = F.transform(F.filter(rows, lambda row: is_group_row(row, layout)), lambda row: F.concat(site, F.lit(layout.detail_path), row["row_key"]))
+    asked = url.endswith(layout.listing_path)
+    pages = F.when(asked, F.array_distinct(listed)).when(url.contains(layout.detail_path), F.array(url))
+    at = F.unix_micros("stored_at") + F.when(asked, int(wait.total_seconds() * 1_000_000)).otherwise(0)
+    return read.select("stored_at", F.explode(pages).alias("url"), "capture_id", asked.alias("asked"), at.alias("at"))
+
+
+def _unmet(page: np.ndarray, listing: np.ndarray, due: np.ndarray, of: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether no capture (page ``of``, ``ids``, ``at``) with a higher id than the listing's was stored by the time it was due."""
+    # Ranks after the number of the page put all pages in one order, in which each page's values stay apart.
+    size, n = len(of) + len(page), len(of)
+    rank = lambda captured, wanted: np.unique(np.concatenate([captured, wanted]), return_inverse=True)[1] + size * np.concatenate([of, page])
+    by_id, by_time = rank(ids, listing), rank(at, due)
+    order = np.argsort(by_id[:n])
+    earliest = np.append(np.minimum.accumulate(by_time[:n][order][::-1])[::-1], np.iinfo(np.int64).max)
+    return earliest[np.searchsorted(by_id[:n][order], by_id[n:], side="right")] > by_time[n:]
+
+
+def _watch_pages(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    urls, *kept = state.get if state.exists else [[]] * 5
+    urls = np.array(urls, object)
+    newest, page, listing, due = (np.array(x, np.int64) for x in kept)
     if not state.hasTimedOut:
-        rows = pd.concat([batch[["capture_id", "at", "due"]] for batch in batches])
-        asks = rows["due"].notna()
-        wanted, captured = rows[asks].drop_duplicates(), rows[~asks]
-        fresh = wanted[wanted["capture_id"] >= newest]  # an earlier capture may be newer than the listing
-        due = np.concatenate([due, fresh["due"].to_numpy(np.int64)])
-        listing = np.concatenate([listing, fresh["capture_id"].to_numpy(np.int64)])
-        open_ = _unmet(due, listing, captured["capture_id"].to_numpy(np.int64), captured["at"].to_numpy(np.int64))
-        due, listing = due[open_], listing[open_]
-        newest = max(newest, int(captured["capture_id"].max())) if len(captured) else newest
-    first = np.lexsort((listing, due))[:1]
-    timer = int(due[first[0]] // 1000 - 1) if len(first) else None
-    over = timer is not None and (state.hasTimedOut or timer < state.getCurrentWatermarkMs())
-    if over:
-        yield pd.DataFrame({"url": key[0], "listing_capture_id": listing[first], "due": due[first]})
-        due = listing = due[:0]
-    state.update((newest, over, due.tolist(), listing.tolist()))
-    if timer is not None and not over:
-        state.setTimeoutTimestamp(timer)
+        rows = pd.concat([batch[["url", "capture_id", "asked", "at"]] for batch in batches]).drop_duplicates()
+        codes, urls = pd.factorize(np.concatenate([urls, rows["url"].to_numpy(object)]))
+        of, ids, asked, at = codes[len(newest) :], rows["capture_id"].to_numpy(), rows["asked"].to_numpy(bool), rows["at"].to_numpy()
+        newest = np.append(newest, np.full(len(urls) - len(newest), -1))
+        fresh = asked & (ids >= newest[of])  # an earlier capture may be newer than the listing
+        page, listing, due = (np.concatenate([old, new[fresh]]) for old, new in ((page, of), (listing, ids), (due, at)))
+        open_ = _unmet(page, listing, due, of[~asked], ids[~asked], at[~asked])
+        page, listing, due = page[open_], listing[open_], due[open_]
+        np.maximum.at(newest, of[~asked], ids[~asked])
+    order = np.lexsort((listing, due, page))
+    first = order[np.unique(page[order], return_index=True)[1]]
+    over = first[due[first] // 1000 - 1 < state.getCurrentWatermarkMs()]
+    if len(over):
+        yield pd.DataFrame({"url": urls[page[over]], "listing_capture_id": listing[over], "due": due[over]})
+        newest[page[over]] = _ALARMED
+        open_ = newest[page] != _ALARMED
+        page, listing, due = page[open_], listing[open_], due[open_]
+    state.update((urls.tolist(), newest.tolist(), page.tolist(), listing.tolist(), due.tolist()))
+    if len(due):
+        state.setTimeoutTimestamp(int(due.min() // 1000 - 1))
 
 
 def overdue_pages(
@@ -90,8 +102,9 @@ def overdue_pages(
     """
     # A watermark drops rows that are not above it; the millisecond keeps those stored at the same time as the last one.
     events = page_requests(captures, wait, layout).withWatermark("stored_at", "1 millisecond")
-    raised = events.groupBy("url").applyInPandasWithState(
-        _watch_page, "url string, listing_capture_id bigint, due bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    dealt = events.withColumn("pages", F.pmod(F.xxhash64("url"), F.lit(PAGE_GROUPS)))
+    raised = dealt.groupBy("pages").applyInPandasWithState(
+        _watch_pages, "url string, listing_capture_id bigint, due bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     url = F.col("url")
     alarms = raised.select(

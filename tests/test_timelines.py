@@ -16,6 +16,7 @@ from sitegrid.plans.conflicts import CONFLICTS, conflicting_access
 from sitegrid.plans.live_rosters import rosters_at_listing_time
 from sitegrid.plans.spans import covered_spans, overlapping_spans
 from sitegrid.sources import tables
+from sitegrid.streaming import alarms
 from sitegrid.streaming.alarms import ALARMS_DDL, overdue_pages
 
 from .made_pages import LISTING, SITE, captures, day, detail, detail_url, inputs, listing
@@ -109,11 +110,22 @@ def test_alarms_are_the_same_after_restarts(spark, data_root, parts):
         part = rows[len(rows) * k // parts : len(rows) * (k + 1) // parts]
         spark.createDataFrame([tuple(r[c] for c in columns) for r in part], tables.CAPTURES_DDL).coalesce(1).write.mode("append").parquet(f"{base}/in")
         overdue_pages(spark.readStream.schema(tables.CAPTURES_DDL).parquet(f"{base}/in"), f"{base}/out", f"{base}/progress").awaitTermination()
-        alarms = [tuple(r) for r in spark.read.schema(ALARMS_DDL).parquet(f"{base}/out").collect()]
+        raised = [tuple(r) for r in spark.read.schema(ALARMS_DDL).parquet(f"{base}/out").collect()]
         # What was due by now has been raised already, not only at the end.
-        assert len(alarms) == len(set(alarms)) and set(alarms) == _overdue(rows[: len(rows) * (k + 1) // parts])
-        assert len(alarms) >= seen
-        seen = len(alarms)
+        assert len(raised) == len(set(raised)) and set(raised) == _overdue(rows[: len(rows) * (k + 1) // parts])
+        assert len(raised) >= seen
+        seen = len(raised)
+
+
+def test_waiting_pages_share_few_states(spark, data_root, monkeypatch):
+    monkeypatch.setattr(alarms, "PAGE_GROUPS", 3)
+    folder = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="sitegrid-alarms-")
+    query = overdue_pages(tables.stream_table(spark, folder, "captures", tables.CAPTURES_DDL), f"{out}/alarms", f"{out}/progress")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    got = [tuple(r) for r in spark.read.schema(ALARMS_DDL).parquet(f"{out}/alarms").collect()]
+    assert len(got) == len(set(got)) and set(got) == _overdue(_rows(spark, folder))
 
 
 def _conflicts(sites, rows):
