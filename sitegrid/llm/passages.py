@@ -25,7 +25,8 @@ from .shingles import SHINGLE_WORDS, mix, shingle_hashes, slices, word_hashes
 
 PASSAGE_WORDS = 50
 DRIFT = 32  # words by which neighbouring seeds of one passage may shift against each other
-BLOCK_PLACES = 1000  # places of one seed that are held against as many others at a time
+BLOCK_PLACES = 1000  # stretches with one seed that are held against as many others at a time
+LOOKED_UP = 1 << 20  # holders of shingles that are looked up at a time
 WHOLE = 1 << 28  # more shingles than any text has
 
 
@@ -209,7 +210,7 @@ def _runs(near: list[np.ndarray], at: np.ndarray, run: int, spare: int) -> np.nd
     return hashes
 
 
-def _may_share(own: np.ndarray, held: np.ndarray, at: int, width: int, percent: int) -> np.ndarray:
+def _leaves_room(own: np.ndarray, held: np.ndarray, at: int, width: int, percent: int, edited: bool = True) -> np.ndarray:
     """Rows of ``held`` that leave room for a passage of ``width`` shingles or more of ``own`` around ``at``.
 
     A passage begins and ends with a shingle that is held.
@@ -217,7 +218,8 @@ def _may_share(own: np.ndarray, held: np.ndarray, at: int, width: int, percent:
     ``percent`` of a passage's different shingles must be held. Shingles that recur count once on
     either side of ``at`` if held, and once in all if not, so no passage is ruled out. Where held
     shingles resume after others, the other text is edited too, which takes four shingles or more
-    from it as well (see ``unedited_run``), unless they recur.
+    from it as well (see ``unedited_run``), unless they recur. Not ``edited`` leaves that out, so that
+    who holds more always leaves more room.
     """
     if len(own) < width:
         return np.zeros(len(held), bool)
@@ -228,7 +230,7 @@ def _may_share(own: np.ndarray, held: np.ndarray, at: int, width: int, percent:
     lost = new * np.float32(each)
     lost[:at][np.isin(own[:at], own[at:])] = 0
     edit = np.zeros(held.shape, np.float32)
-    if lost.all():
+    if edited and lost.all():
         edit[:, 1:] = (SHINGLE_WORDS - 1) * each * (held[:, 1:] & ~held[:, :-1])
     gain = np.zeros((len(held), len(own) + 1), np.float32)
     np.cumsum(np.where(held, new, -lost) - edit, 1, out=gain[:, 1:])
@@ -238,42 +240,127 @@ def _may_share(own: np.ndarray, held: np.ndarray, at: int, width: int, percent:
     return (held[:, ends - 1] & (gain[:, ends] - lowest[:, np.minimum(at, ends - width)] > -1e-2)).any(1)
 
 
-def _meeter(width: int, percent: int, run: int, spare: int):
+def _fewest(key: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
+    """For each text the fewest different shingles that ``width`` neighbouring ones have; ``width`` + 1 if it is shorter.
+
+    ``key`` holds the texts end to end, no shingle in two of them; they start at ``begin``.
+    """
+    order = np.argsort(key, kind="stable")
+    before = np.full(len(key), -1)
+    again = np.flatnonzero(key[order][1:] == key[order][:-1])
+    before[order[again + 1]] = order[again]
+    start = np.flatnonzero(np.arange(len(key)) + width <= np.repeat(np.append(begin[1:], len(key)), np.diff(begin, append=len(key))))
+    different = np.full(len(key), width + 1)
+    different[start] = sum((before[start + k] < start).astype(np.int64) for k in range(width))
+    return np.minimum.reduceat(different, begin)
+
+
+def may_share(seed: np.ndarray, is_open: np.ndarray, rank: np.ndarray, near: list[np.ndarray], width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Open rows, each with a row of its seed and a smaller rank that may hold a passage of ``width`` shingles too.
+
+    ``percent`` of a passage's different shingles must be held. A row's most common ones are not
+    looked up as long as they are fewer than that: who holds no others holds too little. So rows that
+    have only a common line or a repeated word in common are never paired, however many there are.
+    """
+    sizes = np.array([len(x) for x in near])
+    row, begin = np.repeat(np.arange(len(near)), sizes), np.cumsum(sizes) - sizes
+    of_seed = np.unique(seed, return_inverse=True)[1].astype(np.uint64) << np.uint64(32)
+    values, key = np.unique(of_seed[row] | np.concatenate(near), return_inverse=True)
+    key += row * len(values)
+    least = -(-percent * _fewest(key, begin, width) // 100)
+    least[sizes < width] = sizes.max() + 1
+    row, key = np.divmod(np.unique(key), len(values))
+    # Holders are sorted by shingle and rank, so those to look at are a slice.
+    first, own = key * (int(rank.max()) + 1), is_open[row]
+    order = np.argsort((first + rank[row])[~own], kind="stable")
+    holders, held = row[~own][order], (first + rank[row])[~own][order]
+    row, first = row[own], first[own]
+    begin = np.searchsorted(held, first)
+    count = np.searchsorted(held, first + rank[row]) - begin
+    order = np.lexsort((-count, row))
+    row, begin, count = row[order], begin[order], count[order]
+    rare = (np.arange(len(row)) - np.searchsorted(row, row) + 1 >= least[row]) & (count > 0)
+    row, begin, count = row[rare], begin[rare], count[rare]
+    pairs = [np.zeros(0, np.int64)]
+    for some in np.split(np.arange(len(row)), np.flatnonzero(np.diff(np.cumsum(count) // LOOKED_UP)) + 1):
+        n = count[some]
+        at = np.arange(n.sum()) + np.repeat(begin[some] - np.cumsum(n) + n, n)
+        pairs.append(np.unique(np.repeat(row[some], n) * len(near) + holders[at]))
+    return np.divmod(np.unique(np.concatenate(pairs)), len(near))
+
+
+def _meeter(passage_words: int, percent: int, size: int):
     """Finds, for each open place of a seed, the earlier document that shares most of a passage there."""
+    width = passage_words - SHINGLE_WORDS + 1
+    run = unedited_run(width, percent)
+    spare = run + SHINGLE_WORDS - 1 - size
 
     def meet(cell: pa.Table) -> pa.Table:
-        rank = pc.rank(cell["doc_id"], tiebreaker="dense").to_numpy()
-        seed, is_open, at = (cell[c].to_numpy() for c in ("seed", "open", "at"))
-        near = [np.frombuffer(x, np.uint32) for x in cell["near"].to_pylist()]
-        runs = _runs(near, at, run, spare)
-        # Shingles are numbered, so that looking one up is reading a place of an array; 0 fills up short texts.
-        values, number = np.unique(np.concatenate(near), return_inverse=True)
-        sizes = np.array([len(x) for x in near])
-        codes = np.zeros((len(near), sizes.max()), np.int32)
-        codes[np.arange(codes.shape[1]) < sizes[:, None]] = number + 1
-        column = np.zeros(len(values) + 1, np.int32)
-        order, met = np.lexsort((rank, seed)), []
-        for group in np.split(order, np.flatnonzero(np.diff(seed[order])) + 1):
-            others = group[~is_open[group]]
-            for i in group[is_open[group]]:
-                able = others[: np.searchsorted(rank[others], rank[i])]
-                able = able[(runs[able] == runs[i]).any(1)]
-                if not len(able):
-                    continue
-                own = codes[i, : len(near[i])]
-                column[own] = np.arange(1, len(own) + 1)
-                held = np.zeros((len(able), len(own) + 1), bool)
-                np.put_along_axis(held, column[codes[able]], True, 1)
-                held = held[:, column[own]]
-                column[own] = 0
-                likely = np.flatnonzero(_may_share(near[i], held, at[i], width, percent))
-                for j in able[likely[np.argsort(-held[likely].sum(1), kind="stable")]]:
-                    if any(start <= at[i] < end for start, end, *_ in common_passages(near[i], near[j], width, percent)):
-                        met.append((i, j))
-                        break
-        own, source = (pa.array([pair[k] for pair in met], pa.int64()) for k in (0, 1))
+        rank = pc.rank(cell["doc_id"], tiebreaker="dense").to_numpy().astype(np.int64)
+        stretches = [np.frombuffer(x, np.uint32) for x in cell["near"].to_pylist()]
+        own, other = may_share(cell["seed"].to_numpy(), cell["open"].to_numpy(), rank, stretches, width, percent)
         ids = cell["doc_id"].combine_chunks()
-        return pa.table({"doc_id": ids.take(own), "source_id": ids.take(source)})
+        if not len(own):
+            return pa.table({"doc_id": ids[:0], "source_id": ids[:0]})
+        # Shingles are numbered, so that looking one up is reading a place of an array; 0 fills up short texts.
+        used = np.unique(np.concatenate([own, other]))
+        values, number = np.unique(np.concatenate([stretches[i] for i in used]), return_inverse=True)
+        sizes = np.array([len(stretches[i]) for i in used])
+        wide = np.zeros((len(used), sizes.max()), np.int32)
+        wide[np.arange(wide.shape[1]) < sizes[:, None]] = number + 1
+        # Every place has its own surroundings.
+        places, near, at, spots = cell["at"].to_pylist(), [], [], []
+        codes = np.zeros((sum(len(places[i]) for i in used), passage_words + passage_words + size + 1), np.int32)
+        for row, i in enumerate(used):
+            spots.append(np.arange(len(near), len(near) + len(places[i])))
+            for place in places[i]:
+                low = max(0, place - passage_words)
+                near.append(stretches[i][low : place + passage_words + size + 1])
+                codes[len(near) - 1, : len(near[-1])] = wide[row, low : low + len(near[-1])]
+                at.append(place - low)
+        at = np.array(at)
+        runs, column, met = _runs(near, at, run, spare), np.zeros(len(values) + 1, np.int32), set()
+
+        def held_by(i: int, others: np.ndarray) -> np.ndarray:
+            mine = codes[i, : len(near[i])]
+            column[mine] = np.arange(1, len(mine) + 1)
+            held = np.zeros((len(others), len(mine) + 1), bool)
+            np.put_along_axis(held, column[others], True, 1)
+            held = held[:, column[mine]]
+            column[mine] = 0
+            return held
+
+        for pairs in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1):
+            mine, rows = own[pairs[0]], other[pairs][np.argsort(rank[other[pairs]], kind="stable")]
+            theirs = np.searchsorted(used, rows)
+            for i in spots[np.searchsorted(used, mine)]:
+                held = held_by(i, wide[theirs])
+                room = np.flatnonzero(_leaves_room(near[i], held, at[i], width, percent, edited=False))
+                # The source that holds most counts. No place holds more than its stretch, so the search ends early.
+                most = held[room].sum(1)
+                order = np.argsort(-most, kind="stable")
+                room, most, best, done, step = theirs[room[order]], most[order], None, 0, 1
+                while done < len(room) and (best is None or best[0] < most[done] or best[0] == most[done] < best[1]):
+                    some = slice(done, done + step)
+                    done, step = done + step, 4 * step
+                    able, owner = np.concatenate([spots[j] for j in room[some]]), np.repeat(np.arange(len(room))[some], [len(spots[j]) for j in room[some]])
+                    same = (runs[able] == runs[i]).any(1)
+                    able, owner = able[same], owner[same]
+                    if not len(able):
+                        continue
+                    held = held_by(i, codes[able])
+                    likely = np.flatnonzero(_leaves_room(near[i], held, at[i], width, percent))
+                    total = held.sum(1)
+                    for j in likely[np.lexsort((rank[used[room[owner[likely]]]], -total[likely]))]:
+                        if best and (-total[j], rank[used[room[owner[j]]]]) >= (-best[0], rank[best[2]]):
+                            break
+                        if any(start <= at[i] < end for start, end, *_ in common_passages(near[i], near[able[j]], width, percent)):
+                            best = total[j], most[owner[j]], used[room[owner[j]]]
+                            break
+                if best:
+                    met.add((int(mine), int(best[2])))
+        found, source = (pa.array([pair[k] for pair in sorted(met)], pa.int64()) for k in (0, 1))
+        return pa.table({"doc_id": ids.take(found), "source_id": ids.take(source)})
 
     return meet
 
@@ -311,13 +398,15 @@ def _other_sources(rows: DataFrame, held: DataFrame, found: DataFrame, passage_w
 
     ``held`` has the holders of each seed but the first, which stands beside them.
     """
-    width, kind = passage_words - SHINGLE_WORDS + 1, rows.schema["doc_id"].dataType.simpleString()
-    run = unedited_run(width, percent)
+    kind = rows.schema["doc_id"].dataType.simpleString()
     # The first two places of a seed that a document was compared with may be all there are.
     left = held.where("rank > 3 or first_again is not null or before_again").select("seed", "rank", "doc_id", _all_places("place", "again").alias("place"))
     spans = found.select(F.col("doc_id").alias("_doc"), "start", "end")
     covered = (F.col("doc_id") == F.col("_doc")) & (F.col("start") <= F.col("place")) & (F.col("place") + size <= F.col("end"))
-    left = left.join(spans, covered, "left_anti").checkpoint()
+    left = left.join(spans, covered, "left_anti")
+    # A repeated word has a seed at each of its places; neighbouring ones go together.
+    together = lambda places, *more: places.groupBy("seed", "doc_id", F.floor(F.col("place") / passage_words)).agg(F.sort_array(F.collect_set("place")).alias("places"), *more)
+    left = together(left, F.max("rank").alias("rank")).checkpoint()
 
     parts = lambda n: F.ceil(n / BLOCK_PLACES).cast("int")
     groups = left.groupBy("seed").agg(parts(F.count(F.lit(1))).alias("own_parts"), parts(F.max("rank")).alias("parts"), F.max("doc_id").alias("last"))
@@ -327,10 +416,10 @@ def _other_sources(rows: DataFrame, held: DataFrame, found: DataFrame, passage_w
     holders = later.select("seed", "doc_id", _all_places("place", "again").alias("place")).union(
         held.where("rank = 2").join(few, "seed").select("seed", "first.doc_id", _all_places("first.place", "first_again").alias("place"))
     )
-    places = left.select("seed", "doc_id", "place", F.lit(True).alias("open")).union(holders.select("*", F.lit(False))).checkpoint()
-    lo = F.greatest(F.lit(0), F.col("place") - passage_words)
-    near = places.join(_shingled(rows, places.select("doc_id")), "doc_id").withColumns({"lo": lo, "hi": F.col("place") + passage_words + size})
-    near = near.select("seed", "open", "doc_id", (F.col("place") - F.col("lo")).cast("int").alias("at"), _cut("lo", "hi").alias("near"))
+    places = left.select("seed", "doc_id", "places", F.lit(True).alias("open")).union(together(holders).select("seed", "doc_id", "places", F.lit(False))).checkpoint()
+    lo, hi = F.greatest(F.lit(0), F.array_min("places") - passage_words), F.array_max("places") + passage_words + size
+    near = places.join(_shingled(rows, places.select("doc_id")), "doc_id").withColumns({"lo": lo, "hi": hi})
+    near = near.select("seed", "open", "doc_id", F.transform("places", lambda place: place - F.col("lo")).alias("at"), _cut("lo", "hi").alias("near"))
     # Documents with the same surroundings of a seed stand for each other as sources.
     sources = near.where("not open").groupBy("seed", "near", "at").agg(F.min("doc_id").alias("doc_id"))
     near = near.where("open").unionByName(sources.withColumn("open", F.lit(False))).join(few, "seed")
@@ -340,14 +429,12 @@ def _other_sources(rows: DataFrame, held: DataFrame, found: DataFrame, passage_w
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     near = near.withColumn("own_part", F.explode(F.when(F.col("open"), F.array(part("own_parts"))).otherwise(every("own_parts"))))
     near = near.withColumn("part", F.explode(F.when(F.col("open"), every("parts")).otherwise(F.array(part("parts")))))
-    together = F.pmod(F.xxhash64("seed"), F.lit(max(1, groups.count() // 20)))
-    cell = F.when((F.col("parts") == 1) & (F.col("own_parts") == 1), together).otherwise(F.xxhash64("seed", "own_part", "part"))
+    shared = F.pmod(F.xxhash64("seed"), F.lit(max(1, groups.count() // 20)))
+    cell = F.when((F.col("parts") == 1) & (F.col("own_parts") == 1), shared).otherwise(F.xxhash64("seed", "own_part", "part"))
     # The rows are few for the work in them, so they are spread over all tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = near.select("seed", "open", "doc_id", "at", "near", cell.alias("cell")).repartition(tasks, "cell")
-    met = dealt.groupBy("cell").applyInArrow(
-        _meeter(width, percent, run, run + SHINGLE_WORDS - 1 - size), f"doc_id {kind}, source_id {kind}"
-    )
+    met = dealt.groupBy("cell").applyInArrow(_meeter(passage_words, percent, size), f"doc_id {kind}, source_id {kind}")
     return met.distinct()
 
 

@@ -12,7 +12,7 @@ import pytest
 from sitegrid.llm import embeddings
 from sitegrid.llm.embeddings import near_duplicate_vectors
 from sitegrid.llm.minhash import drop_near_duplicates, near_duplicates
-from sitegrid.llm.passages import compact_windows, repeated_passages
+from sitegrid.llm.passages import compact_windows, may_share, repeated_passages
 
 
 def _words(rng: random.Random, n: int) -> list[str]:
@@ -204,3 +204,15 @@ def test_short_near_copies_are_never_missed(spark):
         rows += [(k, " ".join(_words(rng, 60) + shared + _words(rng, 60))), (k + 1, " ".join(_words(rng, 90) + edited + _words(rng, 30)))]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {(r["doc_id"], r["source_id"]) for r in found.collect()} == {(k + 1, k) for k in range(0, 600, 2)}
+
+
+def test_texts_with_only_a_common_line_or_word_are_never_paired():
+    """300 texts around one line and 300 around a word said 40 times: only those that share a whole passage are paired."""
+    rng = np.random.default_rng(15)
+    other = lambda n: rng.integers(1, 2**32, n, dtype=np.uint32)
+    line, word = other(25), np.full(40, 7, np.uint32)
+    near = [np.concatenate([other(40), middle, other(40)]) for middle in (line, word) for _ in range(300)]
+    near[299], near[599] = np.concatenate([other(30), near[10][35:90], other(30)]), np.concatenate([near[310][:60], other(60)])
+    seed, rank = np.repeat([1, 2], 300), np.arange(600)
+    own, earlier = may_share(seed, rank % 2 == 1, rank, near, 46, 75)
+    assert list(zip(own.tolist(), earlier.tolist(), strict=True)) == [(299, 10), (599, 310)]
